@@ -49,9 +49,11 @@ def delete_by_keys(table: DataFrame, keys: DataFrame, on: Sequence[str]) -> Data
     return table.join(keys.select(*on).distinct(), list(on), "left_anti")
 
 
-_PRIORITY = (F.when(F.col("prcs_stage") == STAGE_FAILED, F.lit(3))
-             .when(F.col("prcs_stage") == STAGE_REJECTED, F.lit(2))
-             .when(F.col("prcs_stage") == STAGE_LOADED, F.lit(1)).otherwise(F.lit(0)))
+def _priority() -> Column:
+    """DPF over DVF over DPC when a file has several outcomes in one batch."""
+    return (F.when(F.col("prcs_stage") == STAGE_FAILED, F.lit(3))
+            .when(F.col("prcs_stage") == STAGE_REJECTED, F.lit(2))
+            .when(F.col("prcs_stage") == STAGE_LOADED, F.lit(1)).otherwise(F.lit(0)))
 
 
 def one_outcome_per_file(events: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def one_outcome_per_file(events: DataFrame) -> DataFrame:
     payload = [c for c in ("prcs_stage", "prcs_err_desc", *TOTAL_COLUMNS) if c in events.columns]
     return (events.where(F.col("prcs_stage") != "DMI")
             .groupBy("meta_info_seq_id")
-            .agg(F.max_by(F.struct(*payload), F.struct(batch.alias("b"), _PRIORITY.alias("p"),
+            .agg(F.max_by(F.struct(*payload), F.struct(batch.alias("b"), _priority().alias("p"),
                                                       F.col("prcs_err_desc").alias("m"))).alias("e"))
             .select("meta_info_seq_id", "e.*"))
 
