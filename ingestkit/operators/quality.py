@@ -77,11 +77,10 @@ def duplicate_groups(rows: DataFrame, check: DuplicateCheck) -> DataFrame:
             .where(F.col("n") > 1).drop("n"))
 
 
-def _flag_duplicates_of(rows: DataFrame, check: DuplicateCheck, flag: str) -> DataFrame:
-    groups = duplicate_groups(rows, check)
+def _flag_duplicates_of(target: DataFrame, groups: DataFrame, check: DuplicateCheck, flag: str) -> DataFrame:
     keys = [c for c in groups.columns if c.startswith("k_")]
     g = groups.select(*[F.col(c).alias(f"g_{c}") for c in groups.columns])
-    keyed = rows.select("*", *_key_columns(check))
+    keyed = target.select("*", *_key_columns(check))
     cond = [keyed[FILE] == g[f"g_{FILE}"]] + [keyed[k].eqNullSafe(g[f"g_{k}"]) for k in keys]
     joined = keyed.join(g, cond, "left")
     return joined.withColumn(flag, F.coalesce(F.col(LINE) > F.col("g_first_line"), F.lit(False))) \
@@ -91,12 +90,13 @@ def _flag_duplicates_of(rows: DataFrame, check: DuplicateCheck, flag: str) -> Da
 def with_duplicate_flags(rows: DataFrame, spec: StatementSpec) -> DataFrame:
     """Adds one boolean column ``dup_<code>`` per duplicate check.
 
-    Rows join their check's duplicate groups; those are few, so AQE turns the
-    join into a broadcast at runtime and the row table is not shuffled for it.
+    Every check's groups come from the input rows; rows then join each
+    check's duplicate groups. Those are few, so AQE turns the joins into
+    broadcasts at runtime and the row table is not shuffled for them.
     """
     out = rows
     for check in spec.duplicate_checks:
-        out = _flag_duplicates_of(out, check, f"dup_{check.code}")
+        out = _flag_duplicates_of(out, duplicate_groups(rows, check), check, f"dup_{check.code}")
     return out
 
 
