@@ -1,4 +1,4 @@
--- corrupt_counts: see ingestkit.jobs for the Spark job this checks.
+-- corrupt_counts: malformed lines per manifest file as code 12.
 WITH named AS (
     SELECT r.*,
            CASE WHEN starts_with(source_file, 'file:/data/inbound/sft016/')

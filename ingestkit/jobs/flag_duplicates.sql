@@ -1,4 +1,4 @@
--- flag_duplicates: see ingestkit.jobs for the Spark job this checks.
+-- flag_duplicates: rows repeating another row's key within their file, per uniqueness check.
 WITH named AS (
     SELECT r.*,
            CASE WHEN starts_with(source_file, 'file:/data/inbound/sft016/')
