@@ -208,6 +208,7 @@ EVENT_SCHEMA = ("meta_info_seq_id bigint, job_id string, batch_no int, prcs_stag
                 + ", ".join(f"{c} bigint" for c in TOTAL_COLUMNS)
                 + ", create_date timestamp_ntz, create_by string, update_date timestamp_ntz, update_by string")
 KEY_SCHEMA = "target_table_meta_id bigint, target_table_rsn bigint"
+HISTORY_SCHEMA = LEDGER_SCHEMA + ", root_stmnt_id bigint, stmnt_type string"
 FILE_ID_SCHEMA = "meta_info_seq_id bigint"
 ERROR_SCHEMA = "meta_info_seq_id bigint, vldtn_id int, rec_count bigint, create_date timestamp_ntz, create_by string"
 
@@ -243,10 +244,12 @@ class BatchResult:
 
 
 def run_batch(batch_no: int, files: DataFrame, rows: DataFrame, manifest: DataFrame, state: LedgerState,
-              master: DataFrame, ctx: RunContext, inbox: str, spec: StatementSpec = STATEMENT_SPEC) -> BatchResult:
+              master: DataFrame, ctx: RunContext, inbox: str, spec: StatementSpec = STATEMENT_SPEC,
+              amendments: bool = True) -> BatchResult:
     """Processes one batch of pending files and writes its outputs, the manifest update last.
 
-    ``files`` is snapshotted first so every step sees the same batch. If the
+    ``files`` is snapshotted first so every step sees the same batch. A batch
+    without corrections or deletions (``amendments=False``) skips the history. If the
     ledger append fails, each file that had rows gets a DPF event with the
     error text and the manifest is updated from those events before the
     error is raised again.
@@ -258,7 +261,10 @@ def run_batch(batch_no: int, files: DataFrame, rows: DataFrame, manifest: DataFr
     # Parse the batch's files once, and fix the history before anything is written,
     # so two corrections of one record in a batch cannot see each other's rows.
     batch.__dict__["matched"] = snapshot(batch.matched)
-    batch.__dict__["history"] = snapshot(batch.history)
+    if amendments:
+        batch.__dict__["history"] = snapshot(batch.history)
+    else:
+        batch.__dict__["history"] = state.base.sparkSession.createDataFrame([], HISTORY_SCHEMA)
     errors = snapshot(batch.error_log)
     batch.__dict__["error_log"] = errors
     appended = snapshot(batch.ledger_rows)
@@ -350,7 +356,7 @@ def run_kind(kind: str, manifest: DataFrame, rows: DataFrame, state: LedgerState
         ids = plan.where((F.col("round_no") == round_no) & (F.col("batch_no") == batch_no)).select("meta_info_seq_id")
         current = current_manifest(manifest, state.run)
         files = current.join(ids, "meta_info_seq_id", "left_semi")
-        run_batch(n, files, rows, current, state, master, ctx, inbox)
+        run_batch(n, files, rows, current, state, master, ctx, inbox, amendments=kind in ("CB", "DB"))
     return n
 
 

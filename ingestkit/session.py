@@ -39,10 +39,15 @@ def snapshot(df: DataFrame) -> DataFrame:
     """Materializes ``df`` in the checkpoint folder and returns a DataFrame reading it.
 
     Later actions see exactly these rows even if the inputs change or an
-    executor is lost, and the plan above no longer carries the lineage.
+    executor is lost, and the plan above no longer carries the lineage. The
+    input is persisted while the checkpoint is written, so it is computed once.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
