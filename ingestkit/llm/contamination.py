@@ -20,29 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from ingestkit.llm import arrays
+from ingestkit.llm.suffixes import suffix_order
 
 #: Largest benchmark, in bytes of text, that is sent to every executor.
 MOST_BENCHMARK_BYTES = 64 << 20
 SAMPLED = 8
 
 
-def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """The suffix array of a sequence, by prefix doubling."""
-    n = len(symbols)
-    rank = np.unique(symbols, return_inverse=True)[1].astype(np.int64)
-    size = 1
-    while True:
-        after = np.zeros(n, np.int64)
-        after[:-size] = rank[size:] + 1
-        both = rank * (n + 1) + after
-        order = np.argsort(both, kind="stable")
-        new = np.zeros(n, np.int64)
-        new[order[1:]] = np.cumsum(both[order[1:]] != both[order[:-1]])
-        rank, size = new, size * 2
-        if rank[order[-1]] == n - 1 or size >= n:
-            return order
-
-
 class ShardIndex:
     """FM-index of a sequence of numbers from 1 up; 0 is added as its end."""
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestkit.llm import contamination, licenses, nearcopies, quality, sentencepieces, tokencounts
+from ingestkit.llm import contamination, copiedbytes, licenses, nearcopies, passages, quality, sentencepieces, tokencounts
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -82,3 +82,18 @@ def without_benchmark_documents(docs: DataFrame, benchmark: DataFrame) -> DataFr
     found = contamination.find_passages(docs, benchmark)
     bad = found.where(contamination.is_contaminated(F.col("n_hit"), F.col("n_words"))).select("doc_id").distinct()
     return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+
+
+def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats earlier passages, and a digest of the words that stay."""
+    cut = passages.without_repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    words = F.filter(F.split(F.coalesce("text", F.lit("")), quality.SPACES), lambda x: x != "")
+    return cut.select("doc_id", F.col("cut.n_units").alias("n_words"), "cut.n_removed", "cut.n_spans",
+                      F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
+
+
+def cut_copied_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands anywhere else as well, and a digest of the bytes that stay."""
+    cut = copiedbytes.without_copied_bytes(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", F.col("cut.n_units").alias("n_bytes"), "cut.n_removed", "cut.n_spans",
+                      F.sha2(F.coalesce("text", F.lit(b"")), 256).alias("kept_sha256"))
