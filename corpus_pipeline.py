@@ -23,15 +23,27 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
     return queries.without_near_copies(docs)
 
 
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents without passages that an earlier document holds."""
+    return queries.without_repeated_passages(docs)
+
+
 def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that aren't contaminated by the folder's table ``benchmark``."""
     return queries.without_benchmark_documents(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 
+def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Token ids of the documents, which decode to their texts."""
+    return queries.encoded(docs)
+
+
 STAGES = [
     ("quality rules", keep_good_documents),
     ("near copies", keep_one_of_near_copies),
+    ("repeated passages", cut_repeated_passages),
     ("benchmark passages", remove_benchmark_documents),
+    ("token ids", encode),
 ]
 
 

@@ -9,9 +9,9 @@ Sensitive Hashing for Fast Similarity Search"). What survives is confirmed on
 the full sets.
 
 A bucket of a band never turns into all of its pairs. First each class is
-confirmed against the most similar "hub", the smallest class of a shared bucket.
-Pairs within one component then need no check; only buckets that still hold
-several components are completed, and only across components.
+confirmed against the most similar "hub", the most central class of a shared
+bucket. Pairs within one component then need no check. Only where buckets still
+hold several components are the rest compared, in blocks, across components.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from ingestkit.llm.components import components
 from ingestkit.session import scratch_path, snapshot
 
 BANDS, ROWS = 25, 5
+#: Sets on each side of one comparison task.
+COMPARED = 2000
 HASHES = BANDS * ROWS
 #: Odd multipliers and shifts of the hash functions, from a fixed sequence.
 _SEEDS = arrays.mixed(np.arange(1, 2 * HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -143,6 +145,51 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("a", "b"))
 
 
+def _links_across(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between different components of a cluster, confirmed on the full sets.
+
+    Every member outside a cluster's largest component is compared with all other
+    members, in squares of at most about COMPARED by COMPARED sets, so a large
+    cluster is spread over many tasks. Only links leave a task.
+    """
+    counts = placed.groupBy("cluster", "component").count()
+    clusters = counts.groupBy("cluster").agg(F.max(F.struct("count", "component")).alias("top"), F.sum("count").alias("n")).where(
+        F.col("n") > F.col("top.count")).select(
+        "cluster", F.col("top.component").alias("top"), F.ceil(F.col("n") / COMPARED).alias("rows"),
+        F.ceil((F.col("n") - F.col("top.count")) / COMPARED).alias("columns"))
+    held = placed.join(clusters, "cluster").join(sets, "node")
+    spread = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    fields = ["cluster", "node", "component", "members"]
+    both = (held.select(*fields, F.lit(False).alias("asks"), spread("rows").alias("row"), every("columns").alias("column"))
+            .union(held.where("component <> top").select(
+                *fields, F.lit(True).alias("asks"), every("rows").alias("row"), spread("columns").alias("column"))))
+    kind = placed.schema["node"].dataType
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        asks = table.column("asks").to_numpy()
+        node, component = table.column("node").to_numpy(), table.column("component").to_numpy()
+        lists = table.column("members").chunk(0)
+        bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+        flat, sizes = lists.flatten().to_numpy(), np.diff(bounds)
+        owner = np.repeat(np.arange(len(node)), sizes)
+        theirs = ~asks[owner]
+        order = np.argsort(flat[theirs], kind="stable")
+        values, holders = flat[theirs][order], owner[theirs][order]
+        found = []
+        for i in np.flatnonzero(asks):
+            own = flat[bounds[i]:bounds[i + 1]]
+            low, high = np.searchsorted(values, own), np.searchsorted(values, own, "right")
+            common = np.bincount(holders[arrays.flat_ranges(low, high - low)], minlength=len(node))
+            near = (100 * common >= percent * (sizes + sizes[i] - common)) & (component != component[i]) & ~asks
+            found += [(node[i], x) for x in node[near]]
+        return pa.table({"a": pa.array([x for x, _ in found], table.schema.field("node").type),
+                         "b": pa.array([x for _, x in found], table.schema.field("node").type)})
+
+    return both.groupBy("cluster", "row", "column").applyInArrow(run, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
+
+
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, miss: float = 1e-6) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` of their word pairs.
 
@@ -166,30 +213,25 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percen
     width = 2 * ROWS
     bands = classes.select("node", F.explode(F.array(*(
         F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)) for i in range(BANDS)))).alias("band"))
-    buckets = bands.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    members = stored("members", bands.join(buckets.select("band", "hub"), "band"))
+    buckets = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored("members", bands.join(buckets, "band"))
+    # The text that others were copied from shares the most bands with them, so it is the hub of its buckets.
+    central = members.groupBy("node").agg(F.sum("n").alias("score"))
+    hubs = (members.join(central, "node").groupBy("band").agg(F.max(F.struct("score", "node")).alias("hub"))
+            .select("band", F.col("hub.node").alias("hub")))
     signatures = classes.select("node", "signature").join(members.select("node").distinct(), "node", "left_semi")
     signatures = stored("signatures", signatures)
     sets = stored("sets", _sets(docs, signatures.select("node").distinct(), key, text))
 
-    to_hubs = members.where("node > hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    to_hubs = snapshot(members.join(hubs, "band").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
     best = snapshot(_likely(to_hubs, signatures, percent / 100, miss).groupBy("a").agg(
-        F.max(F.struct("agree", (-F.col("b")).alias("b"))).alias("best")).select("a", (-F.col("best.b")).alias("b")))
+        F.max(F.struct("agree", "b")).alias("best")).select("a", "best.b"))
     links = snapshot(_confirmed(best, sets, percent))
 
-    # Buckets that still hold several components: each member outside the largest meets all others.
-    placed = members.join(components(links), "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("component"))
-    placed = snapshot(placed)
-    mixed = (placed.groupBy("band", "component").count().groupBy("band")
-             .agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("n")).where("n > 1"))
-    rest = placed.join(mixed.select("band", F.col("top.component").alias("top")), "band").where("component <> top")
-    across = (rest.select("band", F.col("node").alias("x"), F.col("component").alias("cx"))
-              .join(placed.select("band", F.col("node").alias("y"), F.col("component").alias("cy")), "band").where("cx <> cy")
-              .select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
-              .join(best, ["a", "b"], "left_anti"))
-    more = _confirmed(snapshot(_likely(across, signatures, percent / 100, miss)), sets, percent)
-    groups = components(links.union(more))
+    # What shares buckets with each other, directly or through others, is one cluster.
+    placed = components(to_hubs).withColumnRenamed("component", "cluster").join(components(links), "node", "left").select(
+        "cluster", "node", F.coalesce("component", "node").alias("component"))
+    groups = components(links.union(_links_across(snapshot(placed), sets, percent)))
 
     found = snapshot(classes.select("digest", "node").join(groups, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component")))

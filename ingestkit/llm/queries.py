@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestkit.llm import contamination, copiedbytes, licenses, nearcopies, passages, quality, sentencepieces, tokencounts
+from ingestkit.llm import contamination, copiedbytes, languages, licenses, nearcopies, pages, passages, quality, sentencepieces, tokencounts
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -65,10 +65,15 @@ def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearcopies.near_copies(_table(spark, tables_dir, "documents"))
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    """The documents with ``n_chars`` counted again after their texts changed."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def good_documents(docs: DataFrame) -> DataFrame:
     """Documents that pass the quality rules, without the frequent lines of their host."""
     judged = quality.judge_documents(docs).where("quality.kept")
-    return quality.without_frequent_lines(judged).select(docs.columns)
+    return _measured(quality.without_frequent_lines(judged)).select(docs.columns)
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
@@ -97,3 +102,27 @@ def cut_copied_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = copiedbytes.without_copied_bytes(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", F.col("cut.n_units").alias("n_bytes"), "cut.n_removed", "cut.n_spans",
                       F.sha2(F.coalesce("text", F.lit(b"")), 256).alias("kept_sha256"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the two thirds of documents that aren't held out."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = languages.fit_languages(docs.where(~held_out))
+    return languages.predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, by a network trained on a sample of the same pages."""
+    web = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return pages.extract_text(web, pages.fit_labeller(web)).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def without_repeated_passages(docs: DataFrame) -> DataFrame:
+    """The documents without passages that earlier documents hold; what is left of each text stays."""
+    return _measured(passages.without_repeated_passages(docs)).select(docs.columns)
+
+
+def encoded(docs: DataFrame) -> DataFrame:
+    """SentencePiece ids of the documents."""
+    return sentencepieces.encode_texts(docs, _vocabulary("piece_bpe_32k.model"))
