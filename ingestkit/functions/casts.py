@@ -33,10 +33,7 @@ def parse_decimal(c: Column, precision: int = 18, scale: int = 2) -> Column:
     values with more than ``precision - scale`` digits before the point.
     """
     t = F.trim(c)
-    wide = t.try_cast("decimal(38,18)")
-    limit = F.lit(10 ** (precision - scale)).cast("decimal(38,0)")
-    return F.when(t.rlike(PLAIN_OR_EXPONENT) & (F.abs(wide) < limit),
-                  wide.cast(f"decimal({precision},{scale})"))
+    return F.when(t.rlike(PLAIN_OR_EXPONENT), t.try_cast(f"decimal({precision},{scale})"))
 
 
 def cast_text(c: Column, dtype: str) -> Column:

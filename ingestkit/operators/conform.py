@@ -33,8 +33,8 @@ def flag_in_master(rows: DataFrame, master: DataFrame, key: str = "pan",
     """``Y`` when ``key`` is in the master list, else ``N``; never drops or repeats a row.
 
     The master is reduced to distinct keys first, so a key listed twice
-    cannot multiply rows. A hot key (a placeholder id) is handled by AQE's
-    skew-join split rather than one oversized task.
+    cannot multiply rows. If the master is too large to broadcast, pass stored
+    distinct keys: Spark splits a hot key (a placeholder id) only then.
     """
     keys = master.select(F.col(key).alias("_master_key")).distinct().withColumn("_hit", F.lit(True))
     joined = rows.join(keys, rows[key] == keys["_master_key"], "left")

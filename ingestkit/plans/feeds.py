@@ -99,8 +99,7 @@ def ingest_feeds(requests: DataFrame, files: DataFrame, raw_by_type: Mapping[str
             else:
                 b.loaded_rows.write.mode("append").parquet(f"{out_dir}/{return_type}")
         except Exception as exc:
-            writing = b.status.where(F.col("process_status") == FEED_LOADED).join(
-                pending.select("gstn_l2_seq_id", "file_path"), "gstn_l2_seq_id")
+            writing = b.status.where(F.col("process_status") == FEED_LOADED)
             failed = _aligned(ev.feed_failure_events(writing, str(exc), 1003, 200, ctx))
             failed.write.mode("append").parquet(f"{out_dir}/feed_events")
             _write_manifest(files, f"{out_dir}/feed_events", ctx, out_dir)

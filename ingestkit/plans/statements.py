@@ -24,6 +24,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,36 +168,63 @@ def _events(df: DataFrame, batch_no: int) -> DataFrame:
                        for c in EVENT_COLUMNS])
 
 
-@dataclass
 class RunFolder:
     """Where one run writes its tables: appended ledger rows, retired keys, replaced
-    files, events, error log, and manifest updates. Each is an append-only Parquet
-    folder; ``error_sinks`` receive the error log as well."""
+    files, events, error log, and manifest updates. ``error_sinks`` receive the error log as well.
+
+    Every write has its place by batch and step, ``<table>/batch=<n>/step=<k>``. A batch is
+    finished once its manifest update exists. A run that is started again in the same folder
+    goes on after the last finished batch: it doesn't see what a stopped batch left, and
+    overwrites it.
+    """
 
-    spark: SparkSession
-    path: str
-    error_sinks: Sequence[Callable[[DataFrame], None]] = ()
-    ledger_writer: Callable[[DataFrame, str], None] | None = None
+    def __init__(self, spark: SparkSession, path: str, error_sinks: Sequence[Callable[[DataFrame], None]] = (),
+                 ledger_writer: Callable[[DataFrame, str], None] | None = None):
+        self.spark, self.path, self.error_sinks, self.ledger_writer = spark, path, error_sinks, ledger_writer
+        self.batch = self._last_finished()
+        # What is written of a finished batch counts whole; of the current one, only this attempt's steps.
+        self.finished, self.steps = self.batch, {}
 
     def _p(self, name: str) -> str:
         return f"{self.path.rstrip('/')}/{name}"
 
+    def _stored(self, name: str, schema: str | None = None) -> DataFrame | None:
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        try:
+            return reader.parquet(self._p(name))
+        except AnalysisException as exc:  # the folder exists only after the first write
+            if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
+
+    def _last_finished(self) -> int:
+        updates = self._stored("manifest_updates")
+        return 0 if updates is None else updates.agg(F.coalesce(F.max("batch"), F.lit(0))).first()[0]
+
+    def begin(self, batch: int) -> None:
+        """Starts a batch; the one before it is finished."""
+        self.finished, self.batch, self.steps = self.batch, batch, {}
+
+    def _next(self, name: str) -> str:
+        step = self.steps[name] = self.steps.get(name, 0) + 1
+        return f"{self._p(name)}/batch={self.batch}/step={step}"
+
     def append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self._p(name))
+        df.write.mode("overwrite").parquet(self._next(name))
 
     def append_ledger(self, df: DataFrame) -> None:
         if self.ledger_writer is not None:
-            self.ledger_writer(df, self._p("ledger_appends"))
+            self.ledger_writer(df, self._next("ledger_appends"))
         else:
             self.append("ledger_appends", df)
 
     def read(self, name: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(self._p(name))
-        except Exception as exc:  # the folder exists only after the first write
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
+        stored = self._stored(name, schema)
+        if stored is None:
+            return self.spark.createDataFrame([], schema)
+        own = (F.col("batch") == self.batch) & (F.col("step") <= self.steps.get(name, 0))
+        names = self.spark.createDataFrame([], schema).columns
+        return stored.where((F.col("batch") <= self.finished) | own).select(*names)
 
 
 LEDGER_SCHEMA = ("meta_info_seq_id bigint, rsn bigint, fin_year_id int, name string, pan string, "
@@ -254,6 +282,7 @@ def run_batch(batch_no: int, files: DataFrame, rows: DataFrame, manifest: DataFr
     error text and the manifest is updated from those events before the
     error is raised again.
     """
+    state.run.begin(batch_no)
     files = snapshot(files)
     ids = files.select("meta_info_seq_id")
     batch = StatementBatch(files=bounded_broadcast(files, BROADCAST_FILES), rows=rows, manifest=manifest,
@@ -306,14 +335,9 @@ def run_batch(batch_no: int, files: DataFrame, rows: DataFrame, manifest: DataFr
 def current_manifest(base: DataFrame, run: RunFolder) -> DataFrame:
     """The manifest with this run's latest update of each file applied."""
     cols = base.columns
-    try:
-        updates = run.spark.read.parquet(run._p("manifest_updates"))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return base
-        raise
-    if "batch_no" not in updates.columns:
-        updates = updates.withColumn("batch_no", F.lit(0))
+    updates = run._stored("manifest_updates")
+    if updates is None:
+        return base
     latest = (updates.groupBy("meta_info_seq_id")
               .agg(F.max_by(F.struct(*[c for c in cols if c != "meta_info_seq_id"]), F.col("batch_no")).alias("u"))
               .select("meta_info_seq_id", "u.*"))
@@ -368,7 +392,7 @@ def load_statements(kinds: Sequence[str], manifest: DataFrame, rows: DataFrame,
     Corrections run before any deletion whatever their arrival order.
     """
     state = LedgerState(base=ledger, run=run)
-    n = 0
+    n = run.batch
     for kind in kinds:
         n = run_kind(kind, current_manifest(manifest, run), rows, state, master, ctx, inbox, batch_size,
                      start_batch=n)
