@@ -94,9 +94,6 @@ def text_measures(docs: DataFrame, text: str = "text", rules: QualityRules = Qua
                 lambda acc, at: F.struct(at.alias("last"),
                                          (acc["n"] + F.least(F.lit(8), at - acc["last"])).alias("n")),
                 lambda acc: acc["n"])))
-            # A random value, though always true here, keeps Spark from copying filters on the verdict
-            # down into the steps above, where each copy would repeat them many times over.
-            .withColumn("measures", F.when(F.rand(0) >= 0, F.col("measures")))
             .drop("_words", "_lines", "_runs"))
 
 

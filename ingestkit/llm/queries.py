@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestkit.llm import contamination, copiedbytes, languages, licenses, nearcopies, pages, passages, quality, sentencepieces, tokencounts
+from ingestkit.session import scratch_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -71,8 +72,14 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """Documents that pass the quality rules, without the frequent lines of their host."""
-    judged = quality.judge_documents(docs).where("quality.kept")
+    """Documents that pass the quality rules, without the frequent lines of their host.
+
+    The verdicts are written before they are filtered on: Spark would otherwise
+    copy the filter into the measuring steps and repeat those many times over.
+    """
+    path = scratch_path(docs.sparkSession, "judged-documents")
+    quality.judge_documents(docs).write.parquet(path)
+    judged = docs.sparkSession.read.parquet(path).where("quality.kept")
     return _measured(quality.without_frequent_lines(judged)).select(docs.columns)
 
 
