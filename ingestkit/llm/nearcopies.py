@@ -26,11 +26,13 @@ from pyspark.sql import types as T
 
 from ingestkit.llm import arrays
 from ingestkit.llm.components import components
-from ingestkit.session import scratch_path, snapshot
+from ingestkit.session import bounded_broadcast, scratch_path, snapshot
 
 BANDS, ROWS = 25, 5
 #: Sets on each side of one comparison task.
 COMPARED = 2000
+#: Keys of candidates that are broadcast at most, about 40 MB; with more, texts are shuffled to them.
+SENT_KEYS = 1_000_000
 HASHES = BANDS * ROWS
 #: Odd multipliers and shifts of the hash functions, from a fixed sequence.
 _SEEDS = arrays.mixed(np.arange(1, 2 * HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -221,7 +223,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percen
             .select("band", F.col("hub.node").alias("hub")))
     signatures = classes.select("node", "signature").join(members.select("node").distinct(), "node", "left_semi")
     signatures = stored("signatures", signatures)
-    sets = stored("sets", _sets(docs, signatures.select("node").distinct(), key, text))
+    # While the candidates' keys are few enough to send to every task, the texts need no shuffle.
+    candidates = bounded_broadcast(signatures.select("node").distinct(), SENT_KEYS)
+    sets = stored("sets", _sets(docs, candidates, key, text))
 
     to_hubs = snapshot(members.join(hubs, "band").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
     best = snapshot(_likely(to_hubs, signatures, percent / 100, miss).groupBy("a").agg(
