@@ -45,6 +45,13 @@ def test_groups_match_all_pairs(spark, seed):
         i: (len(sets[i]), want[i], want[i] == i) for i in sets}
 
 
+def test_groups_are_the_same_when_texts_are_shuffled(spark, monkeypatch):
+    docs = frame(spark, corpus(4, 80))
+    sent = sorted(nearcopies.near_copies(docs).collect())
+    monkeypatch.setattr(nearcopies, "SENT_KEYS", 0)
+    assert sorted(nearcopies.near_copies(docs).collect()) == sent
+
+
 def test_components_of_chains_and_stars(spark):
     rnd = random.Random(3)
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
