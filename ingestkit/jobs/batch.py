@@ -40,7 +40,7 @@ def conform_to_target(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flag_in_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid rows marked Y or N by whether their taxpayer id is in the master list."""
     rows = conform_to_target(spark, tables_dir).select("meta_info_seq_id", "line_no", "pan")
-    return cf.flag_in_master(rows, table(spark, tables_dir, "pan_master"))
+    return cf.flag_in_master(rows, cf.known_keys(table(spark, tables_dir, "pan_master")))
 
 
 def error_log(spark: SparkSession, tables_dir: str) -> DataFrame:

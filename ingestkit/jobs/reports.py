@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ingestkit.jobs.batch import error_log
 from ingestkit.jobs.tables import table
 from ingestkit.operators import reports as r
 
@@ -51,3 +52,19 @@ def manifest_ledger_mismatches(spark: SparkSession, tables_dir: str) -> DataFram
 def statement_family_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each original statement with its amendments: files, loaded files, records, active totals."""
     return r.statement_family_totals(table(spark, tables_dir, "stmt_files"), table(spark, tables_dir, "stmt_ledger"))
+
+
+def taxpayer_interest_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each known taxpayer's interest per year over all accepted statements."""
+    return r.taxpayer_interest_statement(table(spark, tables_dir, "stmt_ledger"), table(spark, tables_dir, "stmt_files"),
+                                         table(spark, tables_dir, "pan_master"))
+
+
+def correction_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each loaded correction changed, field by field."""
+    return r.correction_changes(table(spark, tables_dir, "stmt_ledger"), table(spark, tables_dir, "stmt_files"))
+
+
+def rejected_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected files of a batch of all pending files, per reporting code and kind, with their errors by frequency."""
+    return r.rejected_file_summary(error_log(spark, tables_dir), table(spark, tables_dir, "stmt_files"))

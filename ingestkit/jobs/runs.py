@@ -14,7 +14,8 @@ from ingestkit.jobs.validation import ROW_COLUMNS
 from ingestkit.operators import amend as a
 from ingestkit.operators import manifest as m
 from ingestkit.operators.totals import TOTAL_COLUMNS, control_totals
-from ingestkit.plans.statements import (EVENT_SCHEMA, LEDGER_SCHEMA, LedgerState, RunFolder, StatementBatch,
+from ingestkit.plans.publish import PublishedTables
+from ingestkit.plans.statements import (LEDGER_SCHEMA, LedgerState, RunFolder, StatementBatch,
                                         current_manifest, load_statements)
 from ingestkit.session import scratch_path
 
@@ -102,3 +103,12 @@ def drain_statement_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     loaded = F.col("prcs_stage") == "DPC"
     return out.select("meta_info_seq_id", "prcsng_status", "prcs_stage",
                       *[F.when(loaded, F.col(c)).alias(c) for c in TOTAL_COLUMNS])
+
+
+def ledger_snapshot_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processes all pending statement work and publishes the ledger and manifest for the next run; returns that ledger."""
+    state, run = run_statements(spark, tables_dir, ("NB", "CB", "DB"), batch_size=DRAIN_BATCH_SIZE)
+    published = PublishedTables(spark, scratch_path(spark, "published"))
+    published.publish(state.view(), current_manifest(table(spark, tables_dir, "stmt_files"), run))
+    return published.ledger().select("root_stmnt_id", "meta_info_seq_id", "rsn", "fin_year_id", "pan", "intrst_amount",
+                                     "valid_pan_flag", "status_flag", "create_date")

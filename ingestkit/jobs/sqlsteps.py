@@ -17,10 +17,12 @@ MANIFEST_COUNTS_SQL = ("SELECT sft_code, stmnt_type, prcsng_status, COUNT(*) AS
 NEXT_BATCH_SQL = """
 SELECT meta_info_seq_id, update_date,
        CAST(row_number() OVER (ORDER BY update_date ASC NULLS LAST, meta_info_seq_id) AS INT) AS rank_pos
-FROM stmt_files
-WHERE prcsng_status = 'U' AND prcs_stage = 'FVC' AND stmnt_type = :kind AND sft_code = :code
-ORDER BY update_date ASC NULLS LAST, meta_info_seq_id
-LIMIT :n
+FROM (
+    SELECT meta_info_seq_id, update_date FROM stmt_files
+    WHERE prcsng_status = 'U' AND prcs_stage = 'FVC' AND stmnt_type = :kind AND sft_code = :code
+    ORDER BY update_date ASC NULLS LAST, meta_info_seq_id
+    LIMIT :n
+)
 """
 
 

@@ -137,14 +137,17 @@ def flag_active_version(rows: DataFrame) -> DataFrame:
     """``status_flag`` per accepted row: NB active; CB active only for the newest CB file of
     its original statement among the accepted rows; DB inactive.
 
-    The newest file per statement comes from a group-by joined back (broadcast
-    by AQE when small), not a window, so one huge statement does not land in
-    a single task.
+    The newest file per statement comes from a group-by joined back, not a
+    window, so one huge statement does not land in a single task. Rows that
+    amend no statement are spread by their file instead of meeting in one task.
     """
-    cb = rows.where(F.col("stmnt_type") == "CB")
-    newest = (cb.groupBy("orgnl_stmnt_id").agg(F.max("meta_info_seq_id").alias("_newest")))
-    joined = rows.join(newest, "orgnl_stmnt_id", "left")
+    cb = rows.where((F.col("stmnt_type") == "CB") & F.col("orgnl_stmnt_id").isNotNull())
+    newest = (cb.groupBy(F.col("orgnl_stmnt_id").alias("_statement")).agg(F.max("meta_info_seq_id").alias("_newest")))
+    spread = F.when(F.col("orgnl_stmnt_id").isNull(), F.col("meta_info_seq_id")).otherwise(F.lit(0))
+    joined = (rows.withColumn("_spread", spread)
+              .join(newest.withColumn("_none", F.lit(0)),
+                    (F.col("orgnl_stmnt_id") == F.col("_statement")) & (F.col("_spread") == F.col("_none")), "left"))
     flag = (F.when(F.col("stmnt_type") == "NB", F.lit("A"))
             .when((F.col("stmnt_type") == "CB") & (F.col("meta_info_seq_id") == F.col("_newest")), F.lit("A"))
             .otherwise(F.lit("I")))
-    return joined.withColumn("status_flag", flag).drop("_newest")
+    return joined.withColumn("status_flag", flag).drop("_statement", "_newest", "_spread", "_none")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingestkit.functions.casts import cast_text
+from ingestkit.session import snapshot
 from ingestkit.spec import FeedSpec, RunContext, StatementSpec
 
 
@@ -28,15 +29,22 @@ def conform_feed_rows(raw: DataFrame, spec: FeedSpec, keep: Sequence[str] = ("so
     return raw.select(*keep, *[cast_text(F.col(n), t).alias(n) for n, t in spec.fields])
 
 
-def flag_in_master(rows: DataFrame, master: DataFrame, key: str = "pan",
+def known_keys(master: DataFrame, key: str = "pan") -> DataFrame:
+    """The distinct keys of a master list, stored.
+
+    Spark splits a hot key (a placeholder id on a tenth of all rows) in a join
+    only if the other side is read as it is, not just made distinct by that key.
+    """
+    return snapshot(master.select(key).where(F.col(key).isNotNull()).distinct())
+
+
+def flag_in_master(rows: DataFrame, known: DataFrame, key: str = "pan",
                    flag: str = "valid_pan_flag") -> DataFrame:
     """``Y`` when ``key`` is in the master list, else ``N``; never drops or repeats a row.
 
-    The master is reduced to distinct keys first, so a key listed twice
-    cannot multiply rows. If the master is too large to broadcast, pass stored
-    distinct keys: Spark splits a hot key (a placeholder id) only then.
+    ``known`` lists each key once; ``known_keys`` makes it from a master list.
     """
-    keys = master.select(F.col(key).alias("_master_key")).distinct().withColumn("_hit", F.lit(True))
+    keys = known.select(F.col(key).alias("_master_key"), F.lit(True).alias("_hit"))
     joined = rows.join(keys, rows[key] == keys["_master_key"], "left")
     return (joined.withColumn(flag, F.when(F.col("_hit"), F.lit("Y")).otherwise(F.lit("N")))
             .drop("_master_key", "_hit"))

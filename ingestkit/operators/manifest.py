@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ingestkit.session import snapshot
 from ingestkit.spec import (STAGE_PENDING, STATEMENT_KINDS, STATEMENT_SFT_CODE, STATUS_PENDING,
                             FEED_PENDING)
 
@@ -65,29 +66,42 @@ def backlog_summary(pending: DataFrame, batch_size: int) -> DataFrame:
             .withColumn("batches", F.ceil(F.col("pending_files") / F.lit(batch_size)).cast("bigint")))
 
 
-def _queue_order(df: DataFrame):
-    return Window.partitionBy("stmnt_type").orderBy(F.col("update_date").asc_nulls_last(),
-                                                    F.col("meta_info_seq_id").asc())
+def queue_order() -> list[Column]:
+    """Least recently updated files first, undated ones last."""
+    return [F.col("update_date").asc_nulls_last(), F.col("meta_info_seq_id").asc()]
+
+
+def numbered(files: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
+    """Adds the place (from 1) of each file in its group's queue.
+
+    Files are sorted across tasks, and each task's places follow those of the
+    tasks before it, so no task has to hold a whole group.
+    """
+    placed = snapshot(files.repartitionByRange(*groups, *queue_order()).sortWithinPartitions(*groups, *queue_order())
+                      .withColumn("_task", F.spark_partition_id()).withColumn("_at", F.monotonically_increasing_id()))
+    before = Window.partitionBy(*groups).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy(*groups, "_task").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+              .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n"))
+    return (placed.join(F.broadcast(starts), [*groups, "_task"])
+            .withColumn(name, (F.col("_at") - F.col("_first") + F.col("_before") + 1).cast("int"))
+            .drop("_task", "_at", "_first", "_before"))
 
 
 def oldest_pending(pending: DataFrame, n: int) -> DataFrame:
     """The ``n`` least recently updated pending files of each kind (NULL dates last)."""
-    ranked = pending.withColumn("rank_pos", F.row_number().over(_queue_order(pending)))
-    return (ranked.where(F.col("rank_pos") <= n)
-            .select("stmnt_type", "meta_info_seq_id", "update_date",
-                    F.col("rank_pos").cast("int").alias("rank_pos")))
+    queue = Window.partitionBy("stmnt_type").orderBy(*queue_order())  # each task passes on its first n files only
+    return (pending.withColumn("rank_pos", F.row_number().over(queue)).where(F.col("rank_pos") <= n)
+            .select("stmnt_type", "meta_info_seq_id", "update_date", F.col("rank_pos").cast("int").alias("rank_pos")))
 
 
 def assign_batches(pending: DataFrame, n: int) -> DataFrame:
     """A batch number for every pending file, oldest first, ``n`` files per batch and kind.
 
     Computed once over the manifest, so successive batches never overlap or
-    skip a file even when earlier batches fail. The window partitions by kind
-    only; the manifest is small relative to the rows it describes.
+    skip a file even when earlier batches fail.
     """
-    ranked = pending.withColumn("rank", F.row_number().over(_queue_order(pending)))
-    return ranked.select("stmnt_type", "meta_info_seq_id",
-                         F.ceil(F.col("rank") / F.lit(n)).cast("int").alias("batch_no"))
+    return numbered(pending, ["stmnt_type"], "rank").select(
+        "stmnt_type", "meta_info_seq_id", F.ceil(F.col("rank") / F.lit(n)).cast("int").alias("batch_no"))
 
 
 def join_manifest_levels(requests: DataFrame, files: DataFrame) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestkit.functions.casts import parse_decimal, parse_iso_date
-from ingestkit.operators.amend import file_roots
+from ingestkit.operators.amend import DELETE_COMPARE, file_roots
+from ingestkit.session import snapshot
 
 
 def record_version_history(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -120,3 +123,58 @@ def statement_family_totals(manifest: DataFrame, ledger: DataFrame, sft_code: st
             .select("root_stmnt_id", "files", "loaded_files",
                     F.coalesce("records", F.lit(0)).cast("bigint").alias("records"), "active_records",
                     "active_amount"))
+
+
+def taxpayer_interest_statement(ledger: DataFrame, manifest: DataFrame, master: DataFrame) -> DataFrame:
+    """Interest reported per known taxpayer and year: active rows of accepted files, double loads counted once."""
+    accepted = manifest.where(F.col("prcsng_status") == "A")
+    rows = (ledger.where(F.col("status_flag") == "A")
+            .select("meta_info_seq_id", "rsn", "pan", "fin_year_id", "acnt_type", "acnt_num", "intrst_amount")
+            .join(master.select("pan").distinct(), "pan", "left_semi").distinct()
+            .join(file_roots(accepted), "meta_info_seq_id"))
+    return rows.groupBy("pan", "fin_year_id").agg(
+        F.count("*").alias("records"), F.count_distinct("root_stmnt_id").alias("statements"),
+        F.count_distinct("acnt_num").alias("accounts"),
+        F.coalesce(F.sum("intrst_amount"), F.lit(0)).cast("bigint").alias("interest_total"))
+
+
+def correction_changes(ledger: DataFrame, manifest: DataFrame, fields: Sequence[str] = DELETE_COMPARE) -> DataFrame:
+    """What each loaded correction changed in its record: one row per field, with its old and new value.
+
+    A correction is compared with the version loaded just before it. Copies of a
+    version within one file count once; a record whose copies disagree is left out,
+    because it has no single old or new value.
+    """
+    files = file_roots(manifest.where((F.col("prcsng_status") == "A") & F.col("stmnt_type").isin("NB", "CB")))
+    values = F.struct(*fields)
+    versions = (ledger.join(files, "meta_info_seq_id").groupBy("root_stmnt_id", "rsn", "meta_info_seq_id", "stmnt_type")
+                .agg(F.min("create_date").alias("loaded"), F.min(values).alias("new"), F.max(values).alias("other")))
+    record = Window.partitionBy("root_stmnt_id", "rsn")
+    in_order = record.orderBy("loaded", "meta_info_seq_id")
+    compared = (versions.withColumn("clear", F.bool_and(F.col("new").eqNullSafe(F.col("other"))).over(record))
+                .withColumn("old", F.lag("new").over(in_order))
+                .withColumn("replaced_meta_info_seq_id", F.lag("meta_info_seq_id").over(in_order))
+                .where(F.col("clear") & (F.col("stmnt_type") == "CB") & F.col("replaced_meta_info_seq_id").isNotNull()))
+    changes = F.array_compact(F.array(*(
+        F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.struct(
+            F.lit(c).alias("field"), F.col(f"old.{c}").cast("string").alias("old_value"),
+            F.col(f"new.{c}").cast("string").alias("new_value"))) for c in fields)))
+    return compared.withColumn("change", F.explode(changes)).select(
+        "root_stmnt_id", "rsn", "meta_info_seq_id", "change.field", "replaced_meta_info_seq_id",
+        "change.old_value", "change.new_value")
+
+
+def rejected_file_summary(errors: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Rejected files per reporting code and kind, with each error code's files, rows and rank by rows.
+
+    ``errors`` is the error log of one run: a row per file and error code.
+    """
+    group = ["sft_code", "stmnt_type"]
+    found = snapshot(errors.join(manifest.select("meta_info_seq_id", *group), "meta_info_seq_id")
+                     .select("meta_info_seq_id", *group, "vldtn_id", "rec_count"))
+    files = found.groupBy(*group).agg(F.count_distinct("meta_info_seq_id").alias("rejected_files"))
+    codes = found.groupBy(*group, "vldtn_id").agg(F.count_distinct("meta_info_seq_id").alias("files"),
+                                                  F.sum("rec_count").alias("rec_count"))
+    by_rows = Window.partitionBy(*group).orderBy(F.desc("rec_count"), "vldtn_id")
+    return codes.join(files, group).select(*group, "vldtn_id", F.row_number().over(by_rows).alias("rank_pos"),
+                                           "rejected_files", "files", "rec_count")

@@ -16,6 +16,10 @@ The ledger is never rewritten: a run writes its appended rows, retired keys
 and replaced file ids as small tables, and ``LedgerState.view`` applies them
 to the base ledger at read time. Every batch writes its outputs to the run
 folder before the next batch reads them, which also cuts the lineage.
+
+The scanned rows are read once per kind and stored by round and batch, and the
+ledger is read once for the families that have pending files. Batches read only
+these, so their number doesn't multiply the scans of the large tables.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingestkit.operators import amend as a
@@ -36,7 +40,7 @@ from ingestkit.operators import manifest as m
 from ingestkit.operators import quality as q
 from ingestkit.operators import screen as s
 from ingestkit.operators.totals import TOTAL_COLUMNS, control_totals
-from ingestkit.session import bounded_broadcast, snapshot
+from ingestkit.session import bounded_broadcast, scratch_path, snapshot
 from ingestkit.spec import (EVENT_TTL, STAGE_FAILED, STAGE_LOADED, STATEMENT_SPEC, RunContext,
                             StatementSpec)
 
@@ -58,7 +62,8 @@ class StatementBatch:
     """Everything one batch computes, as lazily built DataFrames.
 
     ``files`` are the batch's manifest rows; ``ledger`` is the ledger as it
-    stands before the batch (without rows of the batch's own files).
+    stands before the batch (without rows of the batch's own files). ``master``
+    lists the known taxpayer ids; see ``conform.flag_in_master``.
     """
 
     files: DataFrame
@@ -69,12 +74,10 @@ class StatementBatch:
     ctx: RunContext
     inbox: str
     spec: StatementSpec = STATEMENT_SPEC
-    broadcast_files: bool = False
 
     @cached_property
     def file_cols(self) -> DataFrame:
-        f = self.files.withColumn("root_stmnt_id", F.coalesce("orgnl_stmnt_id", "stmnt_id")).select(*FILE_COLUMNS)
-        return F.broadcast(f) if self.broadcast_files else f
+        return self.files.withColumn("root_stmnt_id", F.coalesce("orgnl_stmnt_id", "stmnt_id")).select(*FILE_COLUMNS)
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -143,9 +146,14 @@ class StatementBatch:
         return ev.rejected_file_events(self.error_log, self.ctx).join(paths, "meta_info_seq_id", "left")
 
     def loaded_events(self, ledger_after: DataFrame) -> DataFrame:
-        """DPC events with refreshed totals for every file of the families this batch loaded into."""
+        """DPC events with refreshed totals for every file of the families this batch loaded into.
+
+        Files that still wait for a later batch get none, even if a stopped run left rows of theirs.
+        """
         roots = self.accepted.select("root_stmnt_id").distinct()
-        family = a.file_roots(self.manifest).join(roots, "root_stmnt_id", "left_semi")
+        waiting = m.pending_files(self.manifest).join(self.files, "meta_info_seq_id", "left_anti")
+        family = (a.file_roots(self.manifest).join(roots, "root_stmnt_id", "left_semi")
+                  .join(waiting, "meta_info_seq_id", "left_anti"))
         totals = control_totals(ledger_after.join(family.select("meta_info_seq_id"), "meta_info_seq_id",
                                                   "left_semi"))
         paths = self.manifest.select("meta_info_seq_id", F.col("dcrypt_file_name").alias("file_path"))
@@ -243,19 +251,24 @@ ERROR_SCHEMA = "meta_info_seq_id bigint, vldtn_id int, rec_count bigint, create_
 
 @dataclass
 class LedgerState:
-    """The ledger as a base table plus this run's written deltas."""
+    """The ledger as a base table plus this run's written deltas.
+
+    ``families`` holds the base rows of all statements that the run can touch.
+    """
 
     base: DataFrame
     run: RunFolder
+    families: DataFrame
 
-    def view(self, exclude: DataFrame | None = None) -> DataFrame:
+    def view(self, exclude: DataFrame | None = None, touched: bool = False) -> DataFrame:
         """Current ledger: base rows of files not replaced by this run, plus appended rows,
         with retired versions flagged inactive. ``exclude`` drops rows of further files
-        (a batch's own files, whose old rows it replaces)."""
+        (a batch's own files, whose old rows it replaces); ``touched`` leaves out statements
+        without pending files."""
         replaced = self.run.read("replaced_files", FILE_ID_SCHEMA)
         if exclude is not None:
             replaced = replaced.unionByName(exclude.select("meta_info_seq_id"))
-        base = self.base.select(*LEDGER_COLUMNS).join(replaced.distinct(), "meta_info_seq_id", "left_anti")
+        base = (self.families if touched else self.base).select(*LEDGER_COLUMNS).join(replaced.distinct(), "meta_info_seq_id", "left_anti")
         appended = self.run.read("ledger_appends", LEDGER_SCHEMA)
         if exclude is not None:
             appended = appended.join(exclude.select("meta_info_seq_id"), "meta_info_seq_id", "left_anti")
@@ -263,49 +276,36 @@ class LedgerState:
         return ch.retire_versions(current, self.run.read("retired_keys", KEY_SCHEMA))
 
 
-@dataclass
-class BatchResult:
-    batch_no: int
-    appended: DataFrame
-    events: DataFrame
-    error_log: DataFrame
-
-
-def run_batch(batch_no: int, files: DataFrame, rows: DataFrame, manifest: DataFrame, state: LedgerState,
+def run_batch(batch_no: int, files: DataFrame, matched: DataFrame, manifest: DataFrame, state: LedgerState,
               master: DataFrame, ctx: RunContext, inbox: str, spec: StatementSpec = STATEMENT_SPEC,
-              amendments: bool = True) -> BatchResult:
+              amendments: bool = True) -> None:
     """Processes one batch of pending files and writes its outputs, the manifest update last.
 
-    ``files`` is snapshotted first so every step sees the same batch. A batch
-    without corrections or deletions (``amendments=False``) skips the history. If the
-    ledger append fails, each file that had rows gets a DPF event with the
-    error text and the manifest is updated from those events before the
-    error is raised again.
+    ``files`` and ``matched``, the rows of these files, are stored tables, so every
+    step sees the same batch. A batch without corrections or deletions
+    (``amendments=False``) skips the history. If the ledger append fails, each
+    file that had rows gets a DPF event with the error text and the manifest is
+    updated from those events before the error is raised again.
     """
-    state.run.begin(batch_no)
-    files = snapshot(files)
+    run = state.run
+    run.begin(batch_no)
     ids = files.select("meta_info_seq_id")
-    batch = StatementBatch(files=bounded_broadcast(files, BROADCAST_FILES), rows=rows, manifest=manifest,
-                           ledger=state.view(exclude=ids), master=master, ctx=ctx, inbox=inbox, spec=spec)
-    # Parse the batch's files once, and fix the history before anything is written,
+    batch = StatementBatch(files=bounded_broadcast(files, BROADCAST_FILES), rows=matched, manifest=manifest,
+                           ledger=state.view(exclude=ids, touched=True), master=master, ctx=ctx, inbox=inbox, spec=spec)
+    batch.__dict__["matched"] = matched
+    # Validate the batch once, and fix the history before anything is written,
     # so two corrections of one record in a batch cannot see each other's rows.
-    batch.__dict__["matched"] = snapshot(batch.matched)
+    batch.__dict__["validated"] = snapshot(batch.validated)
     if amendments:
         batch.__dict__["history"] = snapshot(batch.history)
     else:
-        batch.__dict__["history"] = state.base.sparkSession.createDataFrame([], HISTORY_SCHEMA)
-    errors = snapshot(batch.error_log)
-    batch.__dict__["error_log"] = errors
-    appended = snapshot(batch.ledger_rows)
-    retire = snapshot(batch.retirements)
-    missing = snapshot(_events(batch.missing_events, batch_no))
-    rejected = snapshot(_events(batch.rejected_events, batch_no))
-    run = state.run
+        batch.__dict__["history"] = run.spark.createDataFrame([], HISTORY_SCHEMA)
+    errors = batch.__dict__["error_log"] = snapshot(batch.error_log)
 
     # Rows of this batch's files left by a stopped run are replaced, never added to.
     run.append("replaced_files", ids)
     try:
-        run.append_ledger(appended)
+        run.append_ledger(batch.ledger_rows)
     except Exception as exc:
         affected = files.join(batch.present, "meta_info_seq_id", "left_semi")
         failures = _events(ev.failure_events(affected, str(exc), FAILURE_MESSAGE_LENGTH, ctx), batch_no)
@@ -315,21 +315,21 @@ def run_batch(batch_no: int, files: DataFrame, rows: DataFrame, manifest: DataFr
                                    .where(F.col("batch_no") == batch_no), ctx)
         run.append("manifest_updates", update.withColumn("batch_no", F.lit(batch_no)))
         raise
-    run.append("events", missing)
     run.append("error_log", errors)
     for sink in run.error_sinks:
         sink(errors)
-    run.append("events", rejected)
-    run.append("events", _events(retire, batch_no))
-    run.append("retired_keys", retire.select("target_table_meta_id", "target_table_rsn"))
-    run.append("events", _events(batch.loaded_events(state.view()), batch_no))
+    run.append("events", _events(batch.missing_events, batch_no).unionByName(_events(batch.rejected_events, batch_no)))
+    if amendments:
+        retire = snapshot(batch.retirements)
+        run.append("events", _events(retire, batch_no))
+        run.append("retired_keys", retire.select("target_table_meta_id", "target_table_rsn"))
+    run.append("events", _events(batch.loaded_events(state.view(touched=True)), batch_no))
 
     this_run = run.read("events", EVENT_SCHEMA).where(F.col("batch_no") == batch_no)
     touched = this_run.where(F.col("prcs_stage") != "DMI").select("meta_info_seq_id").distinct()
     update = ch.apply_outcomes(manifest.join(touched, "meta_info_seq_id", "left_semi"),
                                ch.one_outcome_per_file(this_run), ctx)
     run.append("manifest_updates", update.withColumn("batch_no", F.lit(batch_no)))
-    return BatchResult(batch_no, appended, this_run, errors)
 
 
 def current_manifest(base: DataFrame, run: RunFolder) -> DataFrame:
@@ -352,15 +352,11 @@ def plan_rounds(pending: DataFrame, batch_size: int) -> DataFrame:
     one root. Within a round, files are cut into batches of ``batch_size``
     oldest first. Kinds are planned separately.
     """
-    from pyspark.sql import Window
-    per_root = Window.partitionBy("stmnt_type", "root_stmnt_id").orderBy(
-        F.col("update_date").asc_nulls_last(), F.col("meta_info_seq_id"))
+    per_root = Window.partitionBy("stmnt_type", "root_stmnt_id").orderBy(*m.queue_order())
     with_round = (pending.withColumn("root_stmnt_id", F.coalesce("orgnl_stmnt_id", "stmnt_id"))
                   .withColumn("round_no", F.row_number().over(per_root)))
-    in_round = Window.partitionBy("stmnt_type", "round_no").orderBy(
-        F.col("update_date").asc_nulls_last(), F.col("meta_info_seq_id"))
-    return with_round.withColumn(
-        "batch_no", F.ceil(F.row_number().over(in_round) / F.lit(batch_size)).cast("int"))
+    return (m.numbered(with_round, ("stmnt_type", "round_no"), "rank")
+            .withColumn("batch_no", F.ceil(F.col("rank") / F.lit(batch_size)).cast("int")).drop("rank"))
 
 
 def run_kind(kind: str, manifest: DataFrame, rows: DataFrame, state: LedgerState, master: DataFrame,
@@ -374,13 +370,21 @@ def run_kind(kind: str, manifest: DataFrame, rows: DataFrame, state: LedgerState
     plan = snapshot(plan_rounds(m.pending_files(manifest, kinds=(kind,)), batch_size))
     steps = [(r["round_no"], r["batch_no"]) for r in
              plan.select("round_no", "batch_no").distinct().orderBy("round_no", "batch_no").collect()]
+    if not steps:
+        return start_batch
+    spark, path = state.run.spark, scratch_path(state.run.spark, f"pending-rows-{kind}")
+    files = bounded_broadcast(plan.select(*FILE_COLUMNS, "round_no", "batch_no"), BROADCAST_FILES)
+    matched = s.match_rows(files, rows, inbox)
+    # Rows of one batch come together in few files; a large batch is split over several tasks.
+    (matched.hint("rebalance", F.col("round_no"), F.col("batch_no"))
+     .write.partitionBy("round_no", "batch_no").parquet(path))
+    stored = spark.read.schema(matched.schema).parquet(path)
     n = start_batch
     for round_no, batch_no in steps:
         n += 1
-        ids = plan.where((F.col("round_no") == round_no) & (F.col("batch_no") == batch_no)).select("meta_info_seq_id")
-        current = current_manifest(manifest, state.run)
-        files = current.join(ids, "meta_info_seq_id", "left_semi")
-        run_batch(n, files, rows, current, state, master, ctx, inbox, amendments=kind in ("CB", "DB"))
+        here = (F.col("round_no") == round_no) & (F.col("batch_no") == batch_no)
+        run_batch(n, plan.where(here), stored.where(here).drop("round_no", "batch_no"),
+                  current_manifest(manifest, state.run), state, master, ctx, inbox, amendments=kind in ("CB", "DB"))
     return n
 
 
@@ -391,7 +395,11 @@ def load_statements(kinds: Sequence[str], manifest: DataFrame, rows: DataFrame,
 
     Corrections run before any deletion whatever their arrival order.
     """
-    state = LedgerState(base=ledger, run=run)
+    now = current_manifest(manifest, run)
+    roots = m.pending_roots(m.pending_files(now, kinds=kinds)).select("root_stmnt_id").distinct()
+    family = a.file_roots(manifest).join(roots, "root_stmnt_id", "left_semi").select("meta_info_seq_id")
+    state = LedgerState(ledger, run, snapshot(ledger.select(*LEDGER_COLUMNS).join(family, "meta_info_seq_id", "left_semi")))
+    master = cf.known_keys(master)
     n = run.batch
     for kind in kinds:
         n = run_kind(kind, current_manifest(manifest, run), rows, state, master, ctx, inbox, batch_size,
