@@ -1,6 +1,6 @@
 """Near copies among documents: MinHash candidates, Bayesian pruning, exact confirmation.
 
-Documents are compared by their sets of word pairs. Equal sets become one class
+Documents are compared by their sets of word sequences (shingles). Equal sets become one class
 first, so copies cost nothing further. Classes whose signatures agree in a whole
 band are candidates. Their signatures are compared in batches, and a pair is
 dropped as soon as the posterior probability that it is similar enough falls
@@ -39,37 +39,42 @@ _SEEDS = arrays.mixed(np.arange(1, 2 * HASHES + 1, dtype=np.uint64) * np.uint64(
 TIMES, PLUS = (_SEEDS[:HASHES] >> np.uint64(32)).astype(np.uint32) | np.uint32(1), (_SEEDS[HASHES:] >> np.uint64(32)).astype(np.uint32)
 
 
-def shingle_sets(part: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each text's distinct word pairs, sorted, and where each text's begin.
+def shingle_sets(part: arrays.Texts, words: int = 2) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's distinct sequences of ``words`` words, sorted, and where each text's begin.
 
-    Words are lower-cased (A-Z) runs without white space. A text of one word has
-    that word as its only member. Each text's hashes are its own 50-bit values.
+    Words are lower-cased (A-Z) runs without white space. A text of fewer words
+    has all of them together as its only member. Each text's hashes are its own
+    50-bit values.
     """
     part = arrays.Texts(arrays.LOWER[part.data], part.bounds)
-    words = arrays.words(part, arrays.NOT_SPACE)
-    hashes, counts = arrays.word_hashes(part, words, arrays.NOT_SPACE), np.diff(words.first)
+    found = arrays.words(part, arrays.NOT_SPACE)
+    hashes, counts = arrays.word_hashes(part, found, arrays.NOT_SPACE), np.diff(found.first)
     if not len(hashes):
         return np.empty(0, np.uint64), np.zeros(len(counts) + 1, np.int64)
     text = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
-    pairs = arrays.mixed(hashes * np.uint64(0x9E3779B97F4A7C15) + np.append(hashes[1:], np.uint64(0)))
-    kept = np.ones(len(hashes), bool)
-    kept[words.first[1:][counts > 1] - 1] = False  # the last word begins no pair
-    alone = words.first[:-1][counts == 1]
-    pairs[alone] = arrays.mixed(hashes[alone])
-    both = np.sort((pairs[kept] >> np.uint64(14)) | (text[kept] << np.uint64(50)))
+    runs, short = hashes, []
+    for n in range(1, words):
+        alone = found.first[:-1][counts == n]
+        short.append((alone, arrays.mixed(runs[alone])))
+        runs = arrays.mixed(runs * np.uint64(0x9E3779B97F4A7C15) + np.roll(hashes, -n))
+    # Only where enough words of the text follow does a sequence begin.
+    kept = np.repeat(found.first[1:], counts) - np.arange(len(hashes)) >= words
+    for alone, whole in short:
+        runs[alone], kept[alone] = whole, True
+    both = np.sort((runs[kept] >> np.uint64(14)) | (text[kept] << np.uint64(50)))
     both = both[np.append(True, both[1:] != both[:-1])]
     bounds = np.searchsorted(both, np.arange(len(counts) + 1, dtype=np.uint64) << np.uint64(50))
     return both & np.uint64((1 << 50) - 1), bounds
 
 
-def _sketches(docs: DataFrame, key: str, text: str) -> DataFrame:
+def _sketches(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
     """Per document: size and digest of its set, and its signature of HASHES 16-bit values."""
     schema = T.StructType([T.StructField("key", docs.schema[key].dataType), T.StructField("size", T.LongType()),
                            T.StructField("digest", T.BinaryType()), T.StructField("signature", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.blocks(batches, text):
-            members, bounds = shingle_sets(arrays.texts(batch.column(text)))
+            members, bounds = shingle_sets(arrays.texts(batch.column(text)), words)
             sizes = np.diff(bounds)
             full, starts = np.flatnonzero(sizes), bounds[:-1][sizes > 0]
             signatures = np.zeros((len(sizes), HASHES), np.uint16)
@@ -87,11 +92,11 @@ def _sketches(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(key, text).mapInArrow(run, schema)
 
 
-def _sets(docs: DataFrame, nodes: DataFrame, key: str, text: str) -> DataFrame:
+def _sets(docs: DataFrame, nodes: DataFrame, key: str, text: str, words: int) -> DataFrame:
     """The full sets (node, members) of some documents, as 32-bit hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.blocks(batches, "text"):
-            members, bounds = shingle_sets(arrays.texts(batch.column("text")))
+            members, bounds = shingle_sets(arrays.texts(batch.column("text")), words)
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.ListArray.from_arrays(
                 pa.array(bounds, pa.int32()), pa.array(members.astype(np.uint32).view(np.int32)))], names=["node", "members"])
 
@@ -192,8 +197,9 @@ def _links_across(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return both.groupBy("cluster", "row", "column").applyInArrow(run, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
 
 
-def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, miss: float = 1e-6) -> DataFrame:
-    """Groups of documents linked by a Jaccard similarity of at least ``percent`` of their word pairs.
+def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, miss: float = 1e-6,
+                words: int = 2) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of at least ``percent`` of their sequences of ``words`` words.
 
     One row per input row: the key, ``n_shingles`` (size of its set),
     ``component_id`` (smallest key in its group, itself included) and ``kept``
@@ -209,7 +215,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percen
         df.write.parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
-    sketches = stored("sketches", _sketches(docs, key, text))
+    sketches = stored("sketches", _sketches(docs, key, text, words))
     classes = stored("classes", sketches.where("size > 0 AND key IS NOT NULL").groupBy("digest").agg(
         F.min("key").alias("node"), F.first("signature").alias("signature")))
     width = 2 * ROWS
@@ -225,7 +231,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percen
     signatures = stored("signatures", signatures)
     # While the candidates' keys are few enough to send to every task, the texts need no shuffle.
     candidates = bounded_broadcast(signatures.select("node").distinct(), SENT_KEYS)
-    sets = stored("sets", _sets(docs, candidates, key, text))
+    sets = stored("sets", _sets(docs, candidates, key, text, words))
 
     to_hubs = snapshot(members.join(hubs, "band").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
     best = snapshot(_likely(to_hubs, signatures, percent / 100, miss).groupBy("a").agg(

@@ -84,8 +84,12 @@ def good_documents(docs: DataFrame) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    copies = nearcopies.near_copies(docs).where("NOT kept").select("doc_id").distinct()
+    """One document of each group of near copies: the one with the smallest id.
+
+    Sequences of five words are compared. Pairs are too common: texts that only
+    share their usual phrases would count as copies and be lost.
+    """
+    copies = nearcopies.near_copies(docs, words=5).where("NOT kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -1,14 +1,17 @@
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from samples import SPACED, corpus, frame, lowered
 
-from ingestkit.llm import components, nearcopies
+from ingestkit.llm import arrays, components, nearcopies
+from ingestkit.llm.queries import without_near_copies
 
 
-def shingles(text):
+def shingles(text, size=2):
     words = SPACED.findall(lowered(text))
-    return set(zip(words, words[1:])) if len(words) > 1 else set(words)
+    return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
 def smallest_reachable(nodes, links):
@@ -52,6 +55,24 @@ def test_groups_are_the_same_when_texts_are_shuffled(spark, monkeypatch):
     assert sorted(nearcopies.near_copies(docs).collect()) == sent
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 5])
+def test_set_sizes_for_other_sequence_lengths(size):
+    texts = [t for _, t, _ in corpus(6, 150)] + ["a b c", "a b c d", "a b c d e"]
+    _, bounds = nearcopies.shingle_sets(arrays.texts(pa.array(texts)), size)
+    assert (bounds[1:] - bounds[:-1]).tolist() == [len(shingles(t, size)) for t in texts]
+
+
+def test_texts_that_only_share_word_pairs_both_stay(spark):
+    one = [f"w{i}" for i in range(200)]
+    other = [f"x{i}" if i % 20 == 10 else w for i, w in enumerate(one)]
+    copy = [*one[:100], "new", *one[101:]]
+    one, other, copy = map(" ".join, (one, other, copy))
+    alike = lambda size: len(shingles(one, size) & shingles(other, size)) / len(shingles(one, size) | shingles(other, size))
+    assert alike(2) > 0.8 > alike(5)
+    docs = frame(spark, [(1, one, "a"), (2, other, "a"), (3, copy, "a")]).withColumn("n_chars", F.length("text"))
+    assert {r.doc_id for r in without_near_copies(docs).collect()} == {1, 2}
+
+
 def test_components_of_chains_and_stars(spark):
     rnd = random.Random(3)
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
