@@ -23,8 +23,8 @@ class QualityRules:
     """Limits of the rules.
 
     A line is frequent when at least ``frequent_documents`` distinct documents
-    of its host hold it, and at least ``frequent_share`` of them. Copies of one
-    text count as one document, so copying a good text does not condemn it.
+    of its host hold it, and at least ``frequent_share`` of them. Near copies of
+    one text count as one document, so copying a good text does not condemn it.
     A document is depleted when frequent lines hold more than ``depleted_share``
     of its characters.
     """
@@ -32,8 +32,8 @@ class QualityRules:
     least_words: int = 20
     most_repeated_percent: int = 30
     window_words: int = 8
-    frequent_documents: int = 20
-    frequent_share: float = 0.1
+    frequent_documents: int = 3
+    frequent_share: float = 0.02
     depleted_share: float = 0.6
 
 
@@ -97,16 +97,32 @@ def text_measures(docs: DataFrame, text: str = "text", rules: QualityRules = Qua
             .drop("_words", "_lines", "_runs"))
 
 
+def _distinct_texts() -> Column:
+    """Number of texts in a group, near copies counted once, by the columns ``low`` and ``high``.
+
+    These are the smallest and the largest hash of four words in a row; a near
+    copy mostly shares both with its original, and nearly always one. With the
+    hashes as nodes and the texts as links, a group of copies is one connected
+    part, and there are at least as many parts as there are more nodes than links.
+    """
+    return F.count_distinct("low") + F.count_distinct("high") - F.count_distinct("low", "high")
+
+
 def frequent_lines(docs: DataFrame, text: str = "text", host: str = "source",
                    rules: QualityRules = QualityRules()) -> DataFrame:
     """Frequent lines of each host: (host, line), where ``line`` is the hash of the normalised line.
 
-    Counts are exact and cover all documents; a null host is a host of its own.
+    Counts cover all documents; a null host is a host of its own.
     """
-    rows = docs.select(F.col(host).alias("host"), F.xxhash64(text).alias("doc"), _line_hashes(F.col(text)).alias("lines"))
-    totals = rows.groupBy("host").agg(F.count_distinct("doc").alias("documents"))
-    counts = (rows.select("host", "doc", F.explode("lines.line").alias("line"))
-              .groupBy("host", "line").agg(F.count_distinct("doc").alias("holders"))
+    rows = docs.select(F.col(host).alias("host"), F.col(text).alias("text"),
+                       F.transform(F.split(F.lower(text), SPACES), lambda w: F.xxhash64(w)).alias("runs"))
+    for step in (1, 2):
+        rows = rows.withColumn("runs", _joined("runs", step))
+    low, high = (F.coalesce(x("runs"), F.xxhash64("text")) for x in (F.array_min, F.array_max))
+    rows = rows.select("host", low.alias("low"), high.alias("high"), _line_hashes(F.col("text")).alias("lines"))
+    totals = rows.groupBy("host").agg(_distinct_texts().alias("documents"))
+    counts = (rows.select("host", "low", "high", F.explode("lines.line").alias("line"))
+              .groupBy("host", "line").agg(_distinct_texts().alias("holders"))
               .where(F.col("holders") >= rules.frequent_documents))
     return (counts.alias("c").join(totals.alias("t"), F.col("c.host").eqNullSafe(F.col("t.host")))
             .where(F.col("holders") >= F.col("documents") * rules.frequent_share)

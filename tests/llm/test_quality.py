@@ -39,5 +39,19 @@ def test_documents_made_of_frequent_lines_are_rejected(spark):
     assert cleaned[0] == own(0) and cleaned[50] == own(50) + "\n" and cleaned[200] == "more words here"
 
 
+def test_lines_are_frequent_in_small_and_large_hosts_but_not_by_near_copies(spark):
+    own = lambda i: " ".join(f"word{i}x{k}" for k in range(30))
+    rows = [(i, f"{own(i)}\n{'read our notice' if i < 4 else ''}", "small") for i in range(20)]
+    rows += [(100 + i, f"{own(100 + i)}\n{'read our notice' if i < 30 else ''}", "large") for i in range(1000)]
+    lines = [own(5000 + k) for k in range(5)]
+    for i in range(60):  # one good text, each time with another word changed
+        words = lines[i % 5].split()
+        words[i // 5] = "changed"
+        rows.append((2000 + i, "\n".join([*lines[:i % 5], " ".join(words), *lines[i % 5 + 1:]]), "small"))
+    found = quality.frequent_lines(frame(spark, rows)).collect()
+    assert sorted(r.host for r in found) == ["large", "small"] and len({r.line for r in found}) == 1
+    assert quality.judge_documents(frame(spark, rows)).where("doc_id >= 2000 AND NOT quality.kept").count() == 0
+
+
 def test_empty_table(spark):
     assert quality.judge_documents(frame(spark, corpus(1)).limit(0)).count() == 0
