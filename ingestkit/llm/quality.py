@@ -54,10 +54,10 @@ def _line_hash(line: Column) -> Column:
 
 
 def _line_hashes(text: Column) -> Column:
-    """Hash and length of each distinct normalised line that isn't empty."""
+    """Hash, length and place of each normalised line that isn't empty."""
     lines = F.filter(F.transform(F.split(text, "\n"), _normal), lambda x: x != "")
-    return F.transform(F.array_distinct(lines), lambda x: F.struct(
-        F.xxhash64(x).alias("line"), F.length(x).alias("chars")))
+    return F.transform(lines, lambda x, i: F.struct(
+        F.xxhash64(x).alias("line"), F.length(x).alias("chars"), i.alias("at")))
 
 
 def text_measures(docs: DataFrame, text: str = "text", rules: QualityRules = QualityRules()) -> DataFrame:
@@ -121,7 +121,7 @@ def frequent_lines(docs: DataFrame, text: str = "text", host: str = "source",
     low, high = (F.coalesce(x("runs"), F.xxhash64("text")) for x in (F.array_min, F.array_max))
     rows = rows.select("host", low.alias("low"), high.alias("high"), _line_hashes(F.col("text")).alias("lines"))
     totals = rows.groupBy("host").agg(_distinct_texts().alias("documents"))
-    counts = (rows.select("host", "low", "high", F.explode("lines.line").alias("line"))
+    counts = (rows.select("host", "low", "high", F.explode(F.array_distinct("lines.line")).alias("line"))
               .groupBy("host", "line").agg(_distinct_texts().alias("holders"))
               .where(F.col("holders") >= rules.frequent_documents))
     return (counts.alias("c").join(totals.alias("t"), F.col("c.host").eqNullSafe(F.col("t.host")))
@@ -135,7 +135,7 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ho
 
     ``quality`` holds the measures of ``text_measures``, ``frequent`` (hashes
     of the text's frequent lines, null if none), ``frequent_chars`` (characters
-    in them), ``base_failed`` (a fixed rule failed) and ``kept``. A null text
+    in all their places), ``base_failed`` (a fixed rule failed) and ``kept``. A null text
     fails the fixed rules; a null key or host is a value like any other; equal
     rows get equal verdicts; an empty table gives an empty result. A column
     that is already named ``quality`` is replaced.
@@ -143,7 +143,7 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ho
     common = snapshot(frequent_lines(docs, text, host, rules))
     lines = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("doc"), F.col(host).alias("host"),
                         F.explode(_line_hashes(F.col(text))).alias("l"))
-    # Equal rows are counted together, so the characters are those of the distinct lines.
+    # Equal rows are gathered together; a line counts once for each of its places in the text.
     hits = (lines.alias("l").join(common.alias("c"), F.col("l.host").eqNullSafe(F.col("c.host"))
                                   & (F.col("l.l.line") == F.col("c.line")))
             .groupBy(F.col("l.key").alias("_key"), F.col("l.doc").alias("_doc"))
@@ -156,7 +156,7 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ho
     return (measured.withColumn("_text_hash", F.xxhash64(text))
             .join(hits, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text_hash") == F.col("_doc")), "left")
             .withColumn("quality", F.struct(
-                "measures.*", F.col("_hit.line").alias("frequent"), chars.alias("frequent_chars"),
+                "measures.*", F.array_distinct("_hit.line").alias("frequent"), chars.alias("frequent_chars"),
                 base.alias("base_failed"),
                 (~base & (chars <= rules.depleted_share * m["word_chars"])).alias("kept")))
             .drop("measures", "_text_hash", "_key", "_doc", "_hit"))

@@ -53,5 +53,13 @@ def test_lines_are_frequent_in_small_and_large_hosts_but_not_by_near_copies(spar
     assert quality.judge_documents(frame(spark, rows)).where("doc_id >= 2000 AND NOT quality.kept").count() == 0
 
 
+def test_repeated_frequent_lines_count_each_time(spark):
+    own = lambda i: "\n".join(f"news{i}x{k}\nread  more about this" for k in range(30))
+    rows = [(i, own(i), "a") for i in range(10)] + [(0, own(0), "a")]
+    got = quality.judge_documents(frame(spark, rows), rules=quality.QualityRules(most_repeated_percent=100)).collect()
+    assert len(got) == 11
+    assert {(r.quality.frequent_chars, len(r.quality.frequent), r.quality.kept) for r in got} == {(30 * len("read more about this"), 1, False)}
+
+
 def test_empty_table(spark):
     assert quality.judge_documents(frame(spark, corpus(1)).limit(0)).count() == 0
