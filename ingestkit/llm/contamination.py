@@ -13,18 +13,21 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingestkit.llm import arrays
 from ingestkit.llm.suffixes import suffix_order
 
-#: Largest benchmark, in bytes of text, that is sent to every executor.
+#: Most bytes of benchmark text that are sent to every executor at once.
 MOST_BENCHMARK_BYTES = 64 << 20
 SAMPLED = 8
+SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
 class ShardIndex:
@@ -151,6 +154,43 @@ def is_contaminated(n_hit: Column, n_words: Column) -> Column:
     return (n_hit > 0) & (20 * n_hit >= n_words)
 
 
+def _parts(items: DataFrame) -> list[DataFrame]:
+    """The distinct items (id, text) in parts of at most MOST_BENCHMARK_BYTES; a larger item is a part of its own."""
+    items, n = items.distinct(), 1
+    while True:
+        part = F.pmod(F.xxhash64("id", "text"), F.lit(n))
+        sizes = items.groupBy(part.alias("part")).agg(
+            F.sum(F.octet_length("text") + 16).alias("size"), F.count("*").alias("items")).collect()
+        if all(x["size"] <= MOST_BENCHMARK_BYTES or x["items"] == 1 for x in sizes):
+            return [items.where(part == x["part"]) for x in sizes] or [items]
+        n *= 2
+
+
+def _merged(found: list[DataFrame], row: str) -> DataFrame:
+    """One result from those of several parts of a benchmark; equal values of ``row`` have equal results."""
+    hits = F.collect_set(F.when(F.col("n_hit") > 0, F.struct("spans", "items")))
+    rows = reduce(DataFrame.union, found).groupBy(row).agg(
+        F.first("n_words").alias("n_words"), (F.count("*") / len(found)).cast("int").alias("times"), hits.alias("hits"))
+    rows = rows.select(row, "n_words", F.lit(0).cast("long").alias("n_hit"), F.array_sort(F.flatten("hits.spans")).alias("spans"),
+                       F.array_sort(F.array_distinct(F.flatten("hits.items"))).alias("items"), "times")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = []
+            for own in batch.column("spans").to_pylist():
+                spans.append([])
+                for x in own:
+                    if spans[-1] and x["start"] <= spans[-1][-1]["end"]:
+                        spans[-1][-1]["end"] = max(spans[-1][-1]["end"], x["end"])
+                    else:
+                        spans[-1].append(x)
+            counts = pa.array([sum(x["end"] - x["start"] for x in own) for own in spans], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(row), batch.column("n_words"), counts, pa.array(spans, SPANS),
+                                              batch.column("items"), batch.column("times")], names=batch.schema.names)
+
+    return rows.mapInArrow(run, rows.schema).withColumn("times", F.explode(F.array_repeat(F.lit(0), F.col("times")))).drop("times")
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                   item_key: str = "item_id", item_text: str = "text", length: int = 13) -> DataFrame:
     """Words of each document that stand in a benchmark window, and the items they come from.
@@ -161,19 +201,25 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     and ``items`` (sorted ids, as text). A null text has no words; an item
     without words is never found; an item without an id counts as ''.
 
-    The benchmark is sent to every executor, so its size is checked: above
-    MOST_BENCHMARK_BYTES it is an error, and must be given in parts.
+    The benchmark is sent to every executor. One of more than MOST_BENCHMARK_BYTES
+    is searched for in parts, each with a pass over the documents.
     """
     items = benchmark.selectExpr(f"coalesce(cast(`{item_key}` as string), '') AS id", f"coalesce(`{item_text}`, '') AS text")
-    size = items.selectExpr("coalesce(sum(octet_length(text) + 16), 0)").first()[0]
-    if size > MOST_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes; search for at most {MOST_BENCHMARK_BYTES} at once")
-    held = docs.sparkSession.sparkContext.broadcast([tuple(x) for x in items.distinct().collect()])
+    parts = _parts(items)
+    if len(parts) == 1:
+        return _find(docs, parts[0], key, text, length)
+    rows = docs.select(F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")).alias("row"), F.col(text).alias("text"))
+    found = _merged([_find(rows, part, "row", "text", length) for part in parts], "row")
+    return found.select(F.col("row.key").alias(key), "n_words", "n_hit", "spans", "items")
+
+
+def _find(docs: DataFrame, items: DataFrame, key: str, text: str, length: int) -> DataFrame:
+    """The result of ``find_passages`` for distinct items (id, text) that are sent to every executor."""
+    held = docs.sparkSession.sparkContext.broadcast([tuple(x) for x in items.collect()])
     schema = T.StructType([
         T.StructField(key, docs.schema[key].dataType), T.StructField("n_words", T.LongType()), T.StructField("n_hit", T.LongType()),
         T.StructField("spans", T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))),
         T.StructField("items", T.ArrayType(T.StringType()))])
-    spans_kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = Windows(held.value, length)
@@ -192,6 +238,6 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
                 spans[doc] = [{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()]
             yield pa.RecordBatch.from_arrays([
                 batch.column(key), pa.array(np.diff(first), pa.int64()), pa.array(counts, pa.int64()),
-                pa.array(spans, spans_kind), pa.array([sorted(x) for x in items], pa.list_(pa.string()))], names=schema.names)
+                pa.array(spans, SPANS), pa.array([sorted(x) for x in items], pa.list_(pa.string()))], names=schema.names)
 
     return docs.select(key, text).mapInArrow(run, schema)

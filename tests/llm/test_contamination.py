@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from samples import PLAIN, corpus, frame, lowered
 
 from ingestkit.llm import contamination
@@ -18,7 +19,9 @@ def brute(text, items, length):
     return len(words), len(hit), sorted(found)
 
 
-def test_hits_match_a_plain_search(spark):
+@pytest.mark.parametrize("most_bytes", [contamination.MOST_BENCHMARK_BYTES, 1500])
+def test_hits_match_a_plain_search(spark, monkeypatch, most_bytes):
+    monkeypatch.setattr(contamination, "MOST_BENCHMARK_BYTES", most_bytes)
     rnd, rows = random.Random(5), corpus(4, vocabulary=60)
     texts = [t for _, t, _ in rows if t and len(t) > 100]
     items = [(i, " ".join(rnd.choice(texts).upper().split()[3:rnd.randint(5, 50)])) for i in range(15)]
@@ -26,7 +29,7 @@ def test_hits_match_a_plain_search(spark):
     got = contamination.find_passages(frame(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
     want = {i: brute(t, items, 13) for i, t, _ in rows}
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in got} == want
-    assert sum(w[1] for w in want.values()) > 100
+    assert len(got) == len(rows) and sum(w[1] for w in want.values()) > 100
     assert all(sum(s.end - s.start for s in r.spans) == r.n_hit for r in got)
 
 
