@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -118,9 +119,9 @@ def describe(blocks: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
             for part in names:
                 for word in part.replace("_", "-").split("-"):
                     row[_place(f".{word}", PATH_VALUES)] = 1
-        words = text[:400].lower().split()
-        for word in words:
-            row[PATH_VALUES + _place(word, WORD_VALUES)] += 1 / len(words)
+        words = text.lower().split()
+        for word, n in Counter(words).items():
+            row[PATH_VALUES + _place(word, WORD_VALUES)] += n / len(words)
         row[-2:] = np.log1p(len(text)) / 8, linked / max(1, len(text))
     return out
 

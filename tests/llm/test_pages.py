@@ -38,6 +38,11 @@ def test_other_layouts_and_odd_pages(spark, model):
     assert got[2] == got[3] == got[5] == ""
 
 
+def test_all_words_of_a_long_block_describe_it():
+    one, other = (pages.describe([(("p",), "word " * 100 + end * 100, 0)]) for end in ("left ", "down "))
+    assert (one != other).any()
+
+
 def test_gradients_match_differences():
     rnd = np.random.default_rng(1)
     x, mask, labels = rnd.normal(size=(2, 4, pages.FEATURES)).astype(np.float32), np.array([[1, 1, 1, 1], [1, 1, 0, 0]], np.float32), np.array([[1, 0, 1, 0], [0, 1, 0, 0]], np.float32)
