@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestkit.llm import contamination, copiedbytes, languages, licenses, nearcopies, pages, passages, quality, sentencepieces, tokencounts
+from ingestkit.llm import (chats, contamination, copiedbytes, divergence, languages, licenses, nearcopies, negatives, pages, passages,
+                           quality, sentencepieces, tokencounts)
 from ingestkit.session import scratch_path
 
 
@@ -137,3 +138,19 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 def encoded(docs: DataFrame) -> DataFrame:
     """SentencePiece ids of the documents."""
     return sentencepieces.encode_texts(docs, _vocabulary("piece_bpe_32k.model"))
+
+
+def mine_hard_negatives(embeddings: DataFrame, anchor_every: int = 50) -> DataFrame:
+    """Hard negatives for each anchor and each of its five nearest rows of the same label; every 50th id is an anchor."""
+    return negatives.mine_negatives(negatives.whole_vectors(embeddings), F.col("vec_id") % anchor_every == 0)
+
+
+def audit_source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far apart the sources of each language lie in their use of terms, and which terms stand out in each."""
+    return divergence.audit_sources(_table(spark, tables_dir, "documents").select("lang", "source", "text"))
+
+
+def format_conversations(conversations: DataFrame) -> DataFrame:
+    """Conversations as training text, with a digest of their turns and of what is trained on, read back from that text."""
+    turns = conversations.select("conv_id", "turn", "role", chats.text_parts(F.col("text")).alias("parts"))
+    return chats.conversation_digests(chats.read_turns(chats.format_turns(turns)))
