@@ -7,22 +7,34 @@ from collections.abc import Iterator
 import numpy as np
 
 
-def suffix_order(symbols: np.ndarray, upto: int | None = None, ranks: list[np.ndarray] | None = None) -> np.ndarray:
+#: Symbols of 9 bits that one number holds.
+PACKED = 7
+
+
+def packed(symbols: np.ndarray) -> np.ndarray:
+    """For each place its symbol and the six after it as one number of the same order; past the end they are 0."""
+    codes = np.zeros(len(symbols), np.int64)
+    for step in range(min(PACKED, len(symbols))):
+        codes[:len(symbols) - step] |= symbols[step:] << (9 * (PACKED - 1 - step))
+    return codes
+
+
+def suffix_order(symbols: np.ndarray, upto: int | None = None, ranks: list[np.ndarray] | None = None, size: int = 1) -> np.ndarray:
     """The suffix array of a sequence, by prefix doubling.
 
     With ``upto``, suffixes are only compared over that many symbols at least.
-    ``ranks`` gets the rank of every place by its first 1, 2, 4, ... symbols.
+    ``symbols`` may hold more than the symbol of each place: the first ``size`` ones, as a number.
+    ``ranks`` gets the rank of every place by its first 1, 2, 4, ... times ``size`` symbols.
     """
     n = len(symbols)
     rank = np.unique(symbols, return_inverse=True)[1].astype(np.int64)
-    size = 1
     while True:
         if ranks is not None:
             ranks.append(rank.astype(np.int32))
         after = np.zeros(n, np.int64)
-        after[:-size] = rank[size:] + 1
+        after[:max(n - size, 0)] = rank[size:] + 1
         both = rank * (n + 1) + after
-        order = np.argsort(both, kind="stable")
+        order = np.argsort(both)
         new = np.zeros(n, np.int64)
         new[order[1:]] = np.cumsum(both[order[1:]] != both[order[:-1]])
         rank, size = new, size * 2
@@ -32,18 +44,25 @@ def suffix_order(symbols: np.ndarray, upto: int | None = None, ranks: list[np.nd
             return order
 
 
-def common_prefixes(order: np.ndarray, ranks: list[np.ndarray]) -> np.ndarray:
-    """How many symbols each suffix shares with the one before it in the order; 0 for the first."""
+def common_prefixes(order: np.ndarray, ranks: list[np.ndarray], codes: np.ndarray) -> np.ndarray:
+    """How many symbols each suffix shares with the one before it in the order; 0 for the first.
+
+    ``codes`` are the ``packed`` symbols that the order was made from. The sequence counts as followed by zeros.
+    """
     one, two, shared = order[1:].copy(), order[:-1].copy(), np.zeros(len(order), np.int64)
     n = len(order)
     for level in reversed(range(len(ranks))):
-        rank = np.append(ranks[level], np.int32(-1))
+        rank, size = np.append(ranks[level], np.int32(-1)), PACKED << level
         a, b = np.minimum(one, n), np.minimum(two, n)
         # Equal ranks mean equal symbols only where both suffixes are that long.
-        same = (rank[a] == rank[b]) & (np.maximum(a, b) + (1 << level) <= n)
-        step = same.astype(np.int64) << level
+        same = (rank[a] == rank[b]) & (np.maximum(a, b) + size <= n)
+        step = same * size
         one, two = one + step, two + step
         shared[1:] += step
+    codes = np.append(codes, 0)
+    differ = codes[np.minimum(one, n)] ^ codes[np.minimum(two, n)]
+    for bits in range(9, 9 * PACKED + 1, 9):
+        shared[1:] += differ < 1 << (9 * PACKED - bits)
     return shared
 
 
@@ -62,9 +81,10 @@ def maximal_repeats(parts: list[bytes], least: int) -> Iterator[tuple[int, np.nd
     inside[ends] = False
     symbols[inside] = np.frombuffer(b"".join(parts), np.uint8).astype(np.int64) + 1
     ranks: list[np.ndarray] = []
-    order = suffix_order(symbols, int(sizes.max(initial=0)) + 1, ranks)
+    codes = packed(symbols)
+    order = suffix_order(codes, int(sizes.max(initial=0)) + 1, ranks, PACKED)
     left = ends[np.searchsorted(ends, order)] - order
-    shared = np.minimum(common_prefixes(order, ranks), left)
+    shared = np.minimum(common_prefixes(order, ranks, codes), left)
     # A place at the start of a text can't be lengthened to the left: it differs from every other.
     before = np.where(order > 0, symbols[order - 1], 0)
     differs = np.append(False, (before[1:] != before[:-1]) | (before[1:] == 0))
