@@ -56,6 +56,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex}"
 
 
+class ScratchTables:
+    """Intermediate tables of one step, in a folder of their own under the checkpoint root.
+
+    ``remove`` deletes them, once what was made from them is stored elsewhere.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.path, self.count = spark, scratch_path(spark, name), 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Writes ``df`` and returns a DataFrame that reads it."""
+        self.count += 1
+        path = f"{self.path}/{self.count}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        """Deletes all tables stored so far; DataFrames that read them can't be used any more."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast hint for a side whose row count is checked to be at most ``max_rows``.
 
