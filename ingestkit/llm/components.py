@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ingestkit.session import snapshot
+from ingestkit.session import ScratchTables, snapshot
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -21,7 +21,8 @@ def components(links: DataFrame) -> DataFrame:
 
     Nodes are numbers. Links to oneself and repeated links change nothing.
     """
-    now = snapshot(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
+    tables = ScratchTables(links.sparkSession, "components")
+    now = tables.store(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
     before = None
     while True:
         both = now.union(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -29,11 +30,12 @@ def components(links: DataFrame) -> DataFrame:
         large = (both.where("b > a").join(least, "a")
                  .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct())
         least = large.groupBy("a").agg(F.min("b").alias("least"))
-        now = snapshot(large.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        now = tables.store(large.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
                        .union(least).distinct())
         state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
         before = state
-    return (now.select(F.col("a").alias("node"), F.col("b").alias("component"))
-            .union(now.select("b", "b").distinct()))
+    found = snapshot(now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(now.select("b", "b").distinct()))
+    tables.remove()
+    return found

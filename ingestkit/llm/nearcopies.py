@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from ingestkit.llm import arrays
 from ingestkit.llm.components import components
-from ingestkit.session import bounded_broadcast, scratch_path, snapshot
+from ingestkit.session import ScratchTables, bounded_broadcast, snapshot
 
 BANDS, ROWS = 25, 5
 #: Sets on each side of one comparison task.
@@ -208,44 +208,40 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percen
     with several texts. ``miss`` is the chance to drop a pair that is just
     similar enough when signatures are compared. Keys are whole numbers.
     """
-    spark = docs.sparkSession
-
-    def stored(name: str, df: DataFrame) -> DataFrame:
-        path = scratch_path(spark, f"near-copies-{name}")
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-
-    sketches = stored("sketches", _sketches(docs, key, text, words))
-    classes = stored("classes", sketches.where("size > 0 AND key IS NOT NULL").groupBy("digest").agg(
+    tables = ScratchTables(docs.sparkSession, "near-copies")
+    sketches = tables.store(_sketches(docs, key, text, words))
+    classes = tables.store(sketches.where("size > 0 AND key IS NOT NULL").groupBy("digest").agg(
         F.min("key").alias("node"), F.first("signature").alias("signature")))
     width = 2 * ROWS
     bands = classes.select("node", F.explode(F.array(*(
         F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)) for i in range(BANDS)))).alias("band"))
     buckets = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored("members", bands.join(buckets, "band"))
+    members = tables.store(bands.join(buckets, "band"))
     # The text that others were copied from shares the most bands with them, so it is the hub of its buckets.
     central = members.groupBy("node").agg(F.sum("n").alias("score"))
     hubs = (members.join(central, "node").groupBy("band").agg(F.max(F.struct("score", "node")).alias("hub"))
             .select("band", F.col("hub.node").alias("hub")))
     signatures = classes.select("node", "signature").join(members.select("node").distinct(), "node", "left_semi")
-    signatures = stored("signatures", signatures)
+    signatures = tables.store(signatures)
     # While the candidates' keys are few enough to send to every task, the texts need no shuffle.
     candidates = bounded_broadcast(signatures.select("node").distinct(), SENT_KEYS)
-    sets = stored("sets", _sets(docs, candidates, key, text, words))
+    sets = tables.store(_sets(docs, candidates, key, text, words))
 
-    to_hubs = snapshot(members.join(hubs, "band").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
-    best = snapshot(_likely(to_hubs, signatures, percent / 100, miss).groupBy("a").agg(
+    to_hubs = tables.store(members.join(hubs, "band").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
+    best = tables.store(_likely(to_hubs, signatures, percent / 100, miss).groupBy("a").agg(
         F.max(F.struct("agree", "b")).alias("best")).select("a", "best.b"))
-    links = snapshot(_confirmed(best, sets, percent))
+    links = tables.store(_confirmed(best, sets, percent))
 
     # What shares buckets with each other, directly or through others, is one cluster.
     placed = components(to_hubs).withColumnRenamed("component", "cluster").join(components(links), "node", "left").select(
         "cluster", "node", F.coalesce("component", "node").alias("component"))
-    groups = components(links.union(_links_across(snapshot(placed), sets, percent)))
+    groups = components(links.union(_links_across(tables.store(placed), sets, percent)))
 
-    found = snapshot(classes.select("digest", "node").join(groups, "node", "left").select(
+    found = tables.store(classes.select("digest", "node").join(groups, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component")))
     component = F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("key"))
-    return (sketches.select("key", "size", "digest").join(found, "digest", "left")
+    out = snapshot(sketches.select("key", "size", "digest").join(found, "digest", "left")
             .select(F.col("key").alias(key), F.col("size").alias("n_shingles"), component.alias("component_id"),
                     F.coalesce(component == F.col("key"), F.lit(True)).alias("kept")))
+    tables.remove()
+    return out
