@@ -14,6 +14,7 @@ from ingestkit.jobs.validation import ROW_COLUMNS
 from ingestkit.operators import amend as a
 from ingestkit.operators import manifest as m
 from ingestkit.operators.totals import TOTAL_COLUMNS, control_totals
+from ingestkit.plans.inbox import load_statement_inbox
 from ingestkit.plans.publish import PublishedTables
 from ingestkit.plans.statements import (LEDGER_SCHEMA, LedgerState, RunFolder, StatementBatch,
                                         current_manifest, load_statements)
@@ -112,3 +113,12 @@ def ledger_snapshot_compaction(spark: SparkSession, tables_dir: str) -> DataFram
     published.publish(state.view(), current_manifest(table(spark, tables_dir, "stmt_files"), run))
     return published.ledger().select("root_stmnt_id", "meta_info_seq_id", "rsn", "fin_year_id", "pan", "intrst_amount",
                                      "valid_pan_flag", "status_flag", "create_date")
+
+
+def process_statement_inbox(spark: SparkSession, tables_dir: str, inbox: str) -> DataFrame:
+    """Loads all pending statements from the files in the folder ``inbox``; the ledger rows these files have afterwards."""
+    manifest = table(spark, tables_dir, "stmt_files")
+    state = load_statement_inbox(spark, inbox, manifest, table(spark, tables_dir, "stmt_ledger"), table(spark, tables_dir, "pan_master"),
+                                 BATCH_RUN, RunFolder(spark, scratch_path(spark, "inbox-run")), DRAIN_BATCH_SIZE)
+    return (state.view().join(m.pending_files(manifest).select("meta_info_seq_id"), "meta_info_seq_id", "left_semi")
+            .drop("create_date", "create_by", "update_date", "update_by"))

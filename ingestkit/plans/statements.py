@@ -17,7 +17,8 @@ and replaced file ids as small tables, and ``LedgerState.view`` applies them
 to the base ledger at read time. Every batch writes its outputs to the run
 folder before the next batch reads them, which also cuts the lineage.
 
-The scanned rows are read once per kind and stored by round and batch, and the
+A table of scanned rows is read once per kind and stored by round and batch. An inbox
+of files is read batch by batch instead, only the files that the batch names. The
 ledger is read once for the families that have pending files. Batches read only
 these, so their number doesn't multiply the scans of the large tables.
 """
@@ -55,6 +56,8 @@ FILE_COLUMNS = ("meta_info_seq_id", "dcrypt_file_name", "fin_year_id", "stmnt_ty
 # Limit on the batch manifest size below which it is broadcast to the row scan.
 BROADCAST_FILES = 200_000
 FAILURE_MESSAGE_LENGTH = 4000
+# Gives the rows of some manifest files.
+RowReader = Callable[[DataFrame], DataFrame]
 
 
 @dataclass
@@ -359,7 +362,18 @@ def plan_rounds(pending: DataFrame, batch_size: int) -> DataFrame:
             .withColumn("batch_no", F.ceil(F.col("rank") / F.lit(batch_size)).cast("int")).drop("rank"))
 
 
-def run_kind(kind: str, manifest: DataFrame, rows: DataFrame, state: LedgerState, master: DataFrame,
+def _stored_by_batch(plan: DataFrame, rows: DataFrame, inbox: str, kind: str) -> DataFrame:
+    """The planned files' rows, stored by round and batch."""
+    spark, path = plan.sparkSession, scratch_path(plan.sparkSession, f"pending-rows-{kind}")
+    files = bounded_broadcast(plan.select(*FILE_COLUMNS, "round_no", "batch_no"), BROADCAST_FILES)
+    matched = s.match_rows(files, rows, inbox)
+    # Rows of one batch come together in few files; a large batch is split over several tasks.
+    (matched.hint("rebalance", F.col("round_no"), F.col("batch_no"))
+     .write.partitionBy("round_no", "batch_no").parquet(path))
+    return spark.read.schema(matched.schema).parquet(path)
+
+
+def run_kind(kind: str, manifest: DataFrame, rows: DataFrame | RowReader, state: LedgerState, master: DataFrame,
              ctx: RunContext, inbox: str, batch_size: int, start_batch: int = 0) -> int:
     """Processes every pending file of ``kind``, round by round and batch by batch.
 
@@ -372,28 +386,28 @@ def run_kind(kind: str, manifest: DataFrame, rows: DataFrame, state: LedgerState
              plan.select("round_no", "batch_no").distinct().orderBy("round_no", "batch_no").collect()]
     if not steps:
         return start_batch
-    spark, path = state.run.spark, scratch_path(state.run.spark, f"pending-rows-{kind}")
-    files = bounded_broadcast(plan.select(*FILE_COLUMNS, "round_no", "batch_no"), BROADCAST_FILES)
-    matched = s.match_rows(files, rows, inbox)
-    # Rows of one batch come together in few files; a large batch is split over several tasks.
-    (matched.hint("rebalance", F.col("round_no"), F.col("batch_no"))
-     .write.partitionBy("round_no", "batch_no").parquet(path))
-    stored = spark.read.schema(matched.schema).parquet(path)
+    stored = None if callable(rows) else _stored_by_batch(plan, rows, inbox, kind)
     n = start_batch
     for round_no, batch_no in steps:
         n += 1
         here = (F.col("round_no") == round_no) & (F.col("batch_no") == batch_no)
-        run_batch(n, plan.where(here), stored.where(here).drop("round_no", "batch_no"),
-                  current_manifest(manifest, state.run), state, master, ctx, inbox, amendments=kind in ("CB", "DB"))
+        files = plan.where(here)
+        if stored is None:
+            matched = snapshot(s.match_rows(bounded_broadcast(files.select(*FILE_COLUMNS), BROADCAST_FILES), rows(files), inbox))
+        else:
+            matched = stored.where(here).drop("round_no", "batch_no")
+        run_batch(n, files, matched, current_manifest(manifest, state.run), state, master, ctx, inbox,
+                  amendments=kind in ("CB", "DB"))
     return n
 
 
-def load_statements(kinds: Sequence[str], manifest: DataFrame, rows: DataFrame, ledger: DataFrame,
+def load_statements(kinds: Sequence[str], manifest: DataFrame, rows: DataFrame | RowReader, ledger: DataFrame,
                     master: DataFrame, ctx: RunContext, inbox: str, run: RunFolder,
                     batch_size: int) -> LedgerState:
     """Runs the given kinds in order (new, then corrections, then deletions) until none is pending.
 
-    Corrections run before any deletion whatever their arrival order.
+    Corrections run before any deletion whatever their arrival order. ``rows`` is a table of
+    scanned rows, or a function that reads the rows of the files it is given.
     """
     now = current_manifest(manifest, run)
     roots = m.pending_roots(m.pending_files(now, kinds=kinds)).select("root_stmnt_id").distinct()
