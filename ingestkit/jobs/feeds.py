@@ -28,11 +28,48 @@ def _batches(spark, tables_dir):
     return out
 
 
+def _loaded_status(tables: pf.FeedTables, requests: DataFrame, files: DataFrame) -> DataFrame:
+    """Status and row count of the files that the runs in ``tables`` have dealt with."""
+    types = files.join(requests, "gstn_l1_seq_id").select("gstn_l2_seq_id", "return_type")
+    return tables.updates().join(types, "gstn_l2_seq_id").select("gstn_l2_seq_id", "return_type", "batch", "process_status", "td_counts")
+
+
 def ingest_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads every pending feed file; one status and loaded-row count per pending file."""
-    raw = {t: table(spark, tables_dir, name) for t, name in RAW_TABLES.items()}
-    return pf.ingest_feeds(table(spark, tables_dir, "feed_requests"), table(spark, tables_dir, "feed_files"), raw,
-                           BATCH_RUN, out_dir=scratch_path(spark, "feed-run"))
+    requests, files = table(spark, tables_dir, "feed_requests"), table(spark, tables_dir, "feed_files")
+    tables = pf.FeedTables(spark, scratch_path(spark, "feed-run"))
+    raw = pf.table_reader({t: table(spark, tables_dir, name) for t, name in RAW_TABLES.items()})
+    pf.load_feeds(requests, files, raw, BATCH_RUN, tables, tuple(RAW_TABLES))
+    return _loaded_status(tables, requests, files).drop("batch")
+
+
+def feed_batches_by_request_date(spark: SparkSession, tables_dir: str, batch_size: int = 2) -> DataFrame:
+    """Loads the request date with the most pending feed files (the earliest, if several) in batches of two files per feed."""
+    requests, files = table(spark, tables_dir, "feed_requests"), table(spark, tables_dir, "feed_files")
+    waiting = pending_feed_files(requests, files, tuple(RAW_TABLES)).join(requests.select("gstn_l1_seq_id", "req_date"), "gstn_l1_seq_id")
+    most = waiting.where("req_date IS NOT NULL").groupBy("req_date").count().orderBy(F.desc("count"), "req_date").first()
+    tables = pf.FeedTables(spark, scratch_path(spark, "feed-run"))
+    raw = pf.table_reader({t: table(spark, tables_dir, name) for t, name in RAW_TABLES.items()})
+    if most is not None:
+        pf.load_feeds(requests, files, raw, BATCH_RUN, tables, tuple(RAW_TABLES), most.req_date, batch_size)
+    return _loaded_status(tables, requests, files).select("gstn_l2_seq_id", "return_type", F.col("batch").alias("batch_no"), "process_status", "td_counts")
+
+
+def load_feed_inbox(spark: SparkSession, tables_dir: str, inbox: str, batch_size: int = pf.FILES_PER_BATCH) -> DataFrame:
+    """Loads all pending feed files from the folder ``inbox``, one run per request date and one for files without; the loaded rows."""
+    requests, files = table(spark, tables_dir, "feed_requests"), table(spark, tables_dir, "feed_files")
+    tables, read = pf.FeedTables(spark, scratch_path(spark, "feed-inbox")), pf.inbox_reader(spark, inbox)
+    dates = pending_feed_files(requests, files, tuple(RAW_TABLES)).join(requests.select("gstn_l1_seq_id", "req_date"), "gstn_l1_seq_id")
+    for day in [r.req_date for r in dates.select("req_date").where("req_date IS NOT NULL").distinct().orderBy("req_date").collect()] + [None]:
+        pf.load_feeds(requests, files, read, BATCH_RUN, tables, tuple(RAW_TABLES), day, batch_size)
+    columns = {"gstin": "string", "trade_nam": "string", "reg_start_dt": "date", "mbr_pan_num": "string", "filing_dt": "date", "tot_tover": "decimal(18,2)"}
+    rows = []
+    for return_type in RAW_TABLES:
+        own = tables.rows(return_type).withColumnRenamed("gstin_id", "gstin")
+        rows.append(own.select("gstn_l2_seq_id", F.lit(return_type).alias("return_type"), *(
+            (F.col(c) if c in own.columns else F.lit(None)).cast(t).alias(c) for c, t in columns.items())))
+    of_file = files.join(requests, "gstn_l1_seq_id").select("gstn_l2_seq_id", "req_date")
+    return _union(rows).join(of_file, "gstn_l2_seq_id").select("gstn_l2_seq_id", "return_type", "req_date", *columns)
 
 
 def conform_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,10 +103,6 @@ def failure_events(spark: SparkSession, tables_dir: str) -> DataFrame:
                    for _, b in _batches(spark, tables_dir)])
 
 
-def _latest_job(spark, tables_dir):
-    return ev.latest_job(table(spark, tables_dir, "feed_events"), "spark_job_id")
-
-
 def worst_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest run's status and count per feed file."""
     events = table(spark, tables_dir, "feed_events")

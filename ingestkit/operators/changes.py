@@ -118,14 +118,15 @@ def apply_failures(manifest: DataFrame, failures: DataFrame, ctx: RunContext) ->
     }).select(*manifest.columns)
 
 
-def apply_feed_status(files: DataFrame, worst: DataFrame, ctx: RunContext) -> DataFrame:
-    """Feed manifest with each run outcome's status and count and the run's time."""
+def apply_feed_status(files: DataFrame, worst: DataFrame, ctx: RunContext | None = None) -> DataFrame:
+    """Feed manifest with each outcome's status and count and its time: ``updated_date`` of ``worst``, or the run's."""
+    when = ctx.now_col() if ctx else F.col("updated_date")
     w = worst.select("gstn_l2_seq_id", F.col("process_status").alias("_st"),
-                     F.col("td_counts").alias("_td"), F.lit(True).alias("_hit"))
+                     F.col("td_counts").alias("_td"), when.alias("_when"), F.lit(True).alias("_hit"))
     j = files.join(w, "gstn_l2_seq_id", "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     return j.withColumns({
         "process_status": F.when(hit, F.col("_st")).otherwise(F.col("process_status")),
         "td_counts": F.when(hit, F.col("_td")).otherwise(F.col("td_counts")),
-        "updated_date": F.when(hit, ctx.now_col()).otherwise(F.col("updated_date")),
+        "updated_date": F.when(hit, F.col("_when")).otherwise(F.col("updated_date")),
     }).select(*files.columns)

@@ -71,13 +71,14 @@ def queue_order() -> list[Column]:
     return [F.col("update_date").asc_nulls_last(), F.col("meta_info_seq_id").asc()]
 
 
-def numbered(files: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
-    """Adds the place (from 1) of each file in its group's queue.
+def numbered(files: DataFrame, groups: Sequence[str], name: str, order: Sequence[Column] | None = None) -> DataFrame:
+    """Adds the place (from 1) of each file in its group's queue, by ``order`` or else by ``queue_order``.
 
     Files are sorted across tasks, and each task's places follow those of the
     tasks before it, so no task has to hold a whole group.
     """
-    placed = snapshot(files.repartitionByRange(*groups, *queue_order()).sortWithinPartitions(*groups, *queue_order())
+    order = order or queue_order()
+    placed = snapshot(files.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
                       .withColumn("_task", F.spark_partition_id()).withColumn("_at", F.monotonically_increasing_id()))
     before = Window.partitionBy(*groups).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     starts = (placed.groupBy(*groups, "_task").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))

@@ -3,26 +3,35 @@
 Per feed type: match raw rows to pending files, give a file without rows
 status 2005 and a file with a malformed line 2008, cast and append the rows
 of clean files (status 0, with their row count), write one event per file,
-and update the feed manifest last from the run's worst status per file.
+and update the feed manifest last from the run's worst status per file. Files
+are loaded in batches, so that a stopped run can go on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestkit.functions.paths import feed_file_path
+from ingestkit.functions.paths import feed_file_path, relative_name
 from ingestkit.operators import changes as ch
 from ingestkit.operators import conform as cf
 from ingestkit.operators import events as ev
-from ingestkit.operators.manifest import pending_feed_files
-from ingestkit.spec import FEED_LOADED, FEED_MALFORMED, FEED_MISSING, FEEDS, RunContext
+from ingestkit.operators.manifest import numbered, pending_feed_files
+from ingestkit.session import snapshot
+from ingestkit.sources.files import base_uri, read_named_files
+from ingestkit.spec import (FEED_LOADED, FEED_MALFORMED, FEED_MISSING, FEED_READER_OPTIONS, FEED_WRITE_FAILED, FEEDS,
+                            RunContext)
 
-FEED_EVENT_COLUMNS = ("gstn_l2_seq_id", "file_path", "file_type", "process_status", "nfs_counts", "td_counts",
-                      "status_desc", "created_date", "updated_date", "spark_job_id")
+EVENT_TYPES = {"gstn_l2_seq_id": "bigint", "file_path": "string", "file_type": "string", "process_status": "int",
+               "nfs_counts": "int", "td_counts": "bigint", "status_desc": "string", "created_date": "timestamp_ntz",
+               "updated_date": "timestamp_ntz", "spark_job_id": "string"}
+FILES_PER_BATCH = 20_000
 
 
 def match_feed_rows(pending: DataFrame, raw: DataFrame, scheme: str = "file:") -> DataFrame:
@@ -46,10 +55,7 @@ def feed_file_status(pending: DataFrame, matched: DataFrame) -> DataFrame:
 
 
 def _aligned(df: DataFrame) -> DataFrame:
-    types = {"gstn_l2_seq_id": "bigint", "file_path": "string", "file_type": "string", "process_status": "int",
-             "nfs_counts": "int", "td_counts": "bigint", "status_desc": "string", "created_date": "timestamp_ntz",
-             "updated_date": "timestamp_ntz", "spark_job_id": "string"}
-    return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()])
+    return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in EVENT_TYPES.items()])
 
 
 @dataclass
@@ -63,11 +69,13 @@ class FeedBatch:
 def feed_batch(return_type: str, pending: DataFrame, raw: DataFrame, ctx: RunContext) -> FeedBatch:
     """Everything one feed's batch computes, lazily."""
     matched = match_feed_rows(pending, raw)
-    status = feed_file_status(pending, matched)
+    return _outcome(return_type, matched, feed_file_status(pending, matched), ctx)
+
+
+def _outcome(return_type: str, matched: DataFrame, status: DataFrame, ctx: RunContext) -> FeedBatch:
     clean = status.where(F.col("process_status") == FEED_LOADED).select("gstn_l2_seq_id")
-    spec = FEEDS[return_type]
     rows = matched.join(clean, "gstn_l2_seq_id", "left_semi")
-    loaded = cf.conform_feed_rows(rows, spec, keep=("gstn_l2_seq_id",)).withColumn("insert_date_api", ctx.now_col())
+    loaded = cf.conform_feed_rows(rows, FEEDS[return_type], keep=("gstn_l2_seq_id",)).withColumn("insert_date_api", ctx.now_col())
     events = (_aligned(ev.feed_missing_events(status.where(F.col("process_status") == FEED_MISSING), ctx))
               .unionByName(_aligned(ev.corrupt_file_events(status.where(F.col("process_status") == FEED_MALFORMED),
                                                            ctx)))
@@ -76,44 +84,120 @@ def feed_batch(return_type: str, pending: DataFrame, raw: DataFrame, ctx: RunCon
     return FeedBatch(return_type, status, loaded, events)
 
 
-def ingest_feeds(requests: DataFrame, files: DataFrame, raw_by_type: Mapping[str, DataFrame], ctx: RunContext,
-                 out_dir: str | None = None, table_writer=None) -> DataFrame:
-    """Loads the pending files of each feed in ``raw_by_type``; returns one status per pending file.
+#: Gives the rows of a feed type's files: (return_type, files) -> rows.
+FeedReader = Callable[[str, DataFrame], DataFrame]
+UPDATE_SCHEMA = "gstn_l2_seq_id bigint, process_status int, td_counts bigint, updated_date timestamp_ntz, run string, batch int"
+
+
+class FeedTables:
+    """The tables that feed runs append to: one per feed type, ``feed_events``, and ``feed_updates`` for the manifest.
 
-    With ``out_dir``, writes each feed's clean rows to ``<out_dir>/<feed>``
-    (or through ``table_writer(df, feed)``), then the events, then the feed
-    manifest's next state last. If a table write fails, the files being
-    written get a 1003 event and the manifest records it before the error
-    is raised again.
+    Every write has its place by run and batch, and replaces what an earlier attempt of the
+    batch left there. A batch is finished once its update exists; readers see finished batches only.
     """
-    statuses = []
-    for return_type, raw in raw_by_type.items():
-        pending = pending_feed_files(requests, files, return_type)
-        b = feed_batch(return_type, pending, raw, ctx)
-        statuses.append(b.status.select("gstn_l2_seq_id", "return_type", "process_status", "td_counts"))
-        if out_dir is None:
-            continue
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def write(self, name: str, run: str, batch: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/{name}/run={run}/batch={batch}")
+
+    def _stored(self, name: str, schema: str) -> DataFrame:
         try:
-            if table_writer is not None:
-                table_writer(b.loaded_rows, return_type)
-            else:
-                b.loaded_rows.write.mode("append").parquet(f"{out_dir}/{return_type}")
-        except Exception as exc:
-            writing = b.status.where(F.col("process_status") == FEED_LOADED)
-            failed = _aligned(ev.feed_failure_events(writing, str(exc), 1003, 200, ctx))
-            failed.write.mode("append").parquet(f"{out_dir}/feed_events")
-            _write_manifest(files, f"{out_dir}/feed_events", ctx, out_dir)
-            raise
-        b.events.write.mode("append").parquet(f"{out_dir}/feed_events")
-    if out_dir is not None:
-        _write_manifest(files, f"{out_dir}/feed_events", ctx, out_dir)
-    out = statuses[0]
-    for s in statuses[1:]:
-        out = out.unionByName(s)
-    return out
-
-
-def _write_manifest(files: DataFrame, events_path: str, ctx: RunContext, out_dir: str) -> None:
-    events = files.sparkSession.read.parquet(events_path)
-    worst = ev.worst_status(events, ctx.job_id)
-    ch.apply_feed_status(files, worst, ctx).write.mode("overwrite").parquet(f"{out_dir}/feed_files")
+            return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+        except AnalysisException as exc:  # the folder exists only after the first write
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def updates(self) -> DataFrame:
+        return self._stored("feed_updates", UPDATE_SCHEMA)
+
+    def finished(self, run: str) -> set[int]:
+        return {r.batch for r in self.updates().where(F.col("run") == run).select("batch").distinct().collect()}
+
+    def _written(self, name: str, columns: Mapping[str, str], outcomes: DataFrame, on: list[str]) -> DataFrame:
+        schema = ", ".join(f"{c} {t}" for c, t in {**columns, "run": "string", "batch": "int"}.items())
+        return self._stored(name, schema).join(outcomes.select(on).distinct(), on, "left_semi").select(*columns)
+
+    def rows(self, return_type: str) -> DataFrame:
+        """The loaded rows of one feed type; what a failed write left of its files doesn't count."""
+        columns = {"gstn_l2_seq_id": "bigint", **dict(FEEDS[return_type].fields), "insert_date_api": "timestamp_ntz"}
+        loaded = self.updates().where(F.col("process_status") == FEED_LOADED)
+        return self._written(return_type, columns, loaded, ["run", "batch", "gstn_l2_seq_id"])
+
+    def events(self) -> DataFrame:
+        return self._written("feed_events", EVENT_TYPES, self.updates(), ["run", "batch"])
+
+    def files(self, base: DataFrame, leave_out: str | None = None) -> DataFrame:
+        """The feed manifest ``base`` with the latest outcome of every file, but for those of the run ``leave_out``."""
+        updates = self.updates() if leave_out is None else self.updates().where(F.col("run") != leave_out)
+        latest = updates.groupBy("gstn_l2_seq_id").agg(
+            F.max_by(F.struct("process_status", "td_counts", "updated_date"), F.struct("updated_date", "process_status")).alias("u"))
+        return ch.apply_feed_status(base, latest.select("gstn_l2_seq_id", "u.*"))
+
+
+def plan_feed_batches(pending: DataFrame, batch_size: int) -> DataFrame:
+    """The pending files with their batch: ``batch_size`` files per feed type, least recently updated first."""
+    order = [F.col("updated_date").asc_nulls_last(), F.col("gstn_l2_seq_id").asc()]
+    return (numbered(pending, ["return_type"], "rank", order)
+            .withColumn("batch_no", F.ceil(F.col("rank") / F.lit(batch_size)).cast("int")).drop("rank"))
+
+
+def load_feeds(requests: DataFrame, files: DataFrame, read: FeedReader, ctx: RunContext, tables: FeedTables,
+               return_types: Sequence[str] = tuple(FEEDS), on_date: date | None = None, batch_size: int = FILES_PER_BATCH) -> str:
+    """Loads pending feed files, of one request date if given, in batches; returns the run's name in ``tables``.
+
+    ``files`` is the feed manifest as given; outcomes in ``tables`` count as well. Each batch
+    writes the clean rows of each feed, then its events, then the outcome of its files. A stopped run that is
+    started again with the same context and date goes on with its first unfinished batch. If rows
+    can't be written, the files being written get status 1003 before the error is raised again.
+    """
+    run = f"{ctx.job_id}-{on_date or 'any'}"
+    # Other runs' outcomes count, this run's don't: so its batches are the same ones after a stop.
+    pending = pending_feed_files(requests, tables.files(files, leave_out=run), return_types, on_date)
+    plan = snapshot(plan_feed_batches(pending, batch_size))
+    steps, done = {}, tables.finished(run)
+    for r in plan.select("batch_no", "return_type").distinct().orderBy("batch_no", "return_type").collect():
+        steps.setdefault(r.batch_no, []).append(r.return_type)
+    for batch, types in steps.items():
+        if batch not in done:
+            _load_batch(run, batch, {t: plan.where((F.col("batch_no") == batch) & (F.col("return_type") == t)).drop("batch_no") for t in types},
+                        read, ctx, tables)
+    return run
+
+
+def _load_batch(run: str, batch: int, files: Mapping[str, DataFrame], read: FeedReader, ctx: RunContext, tables: FeedTables) -> None:
+    matched = {t: match_feed_rows(own, read(t, own)) for t, own in files.items()}
+    status = snapshot(reduce(DataFrame.unionByName, (feed_file_status(own, matched[t]) for t, own in files.items())))
+    outcomes = [_outcome(t, matched[t], status.where(F.col("return_type") == t), ctx) for t in files]
+
+    def finish(events: DataFrame) -> None:
+        tables.write("feed_events", run, batch, events)
+        tables.write("feed_updates", run, batch, ev.worst_status(events, ctx.job_id).withColumn("updated_date", ctx.now_col()))
+
+    events = reduce(DataFrame.unionByName, (b.events for b in outcomes))
+    try:
+        for b in outcomes:
+            tables.write(b.return_type, run, batch, b.loaded_rows)
+    except Exception as exc:
+        writing = status.where(F.col("process_status") == FEED_LOADED)
+        finish(events.where(F.col("process_status") != FEED_LOADED).unionByName(
+            _aligned(ev.feed_failure_events(writing, str(exc), FEED_WRITE_FAILED, 200, ctx))))
+        raise
+    finish(events)
+
+
+def table_reader(raw_by_type: Mapping[str, DataFrame]) -> FeedReader:
+    """Reads the rows of feed files from one table of scanned rows per feed type."""
+    return lambda return_type, files: raw_by_type[return_type]
+
+
+def inbox_reader(spark: SparkSession, inbox: str) -> FeedReader:
+    """Reads feed files themselves: a file lies at its manifest path below the folder ``inbox``."""
+    def read(return_type: str, files: DataFrame) -> DataFrame:
+        named = files.select(F.ltrim(F.col("file_path"), F.lit("/")).alias("name"))
+        rows = read_named_files(spark, inbox, named, FEEDS[return_type].names, FEED_READER_OPTIONS, "name")
+        return rows.withColumn("source_file", F.concat(F.lit("file:/"), relative_name(F.col("source_file"), base_uri(spark, inbox))))
+
+    return read

@@ -175,6 +175,8 @@ FEED_READER_OPTIONS = {
     "nullValue": "\\N",
     "mode": "PERMISSIVE",
     "multiLine": "true",
+    "quote": '"',
+    "escape": '"',
 }
 
 # Feed status codes: pending, loaded, write failed, file missing, file malformed.

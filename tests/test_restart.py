@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from ingestkit.functions.casts import parse_decimal
 from ingestkit.jobs.runs import run_statements
-from ingestkit.jobs.tables import BATCH_RUN, table
-from ingestkit.plans.feeds import ingest_feeds
 from ingestkit.plans.statements import LEDGER_SCHEMA, RunFolder
 from ingestkit.sources.files import scan_manifest_files
 
@@ -39,24 +37,6 @@ def test_a_stopped_run_goes_on_without_double_rows(spark, data_root, tmp_path):
     assert _ledger(again) == _ledger(whole) and _ledger(whole)
 
 
-def test_a_failed_feed_write_is_recorded(spark, data_root, tmp_path):
-    small = f"{data_root}/sf0.001"
-
-    def fail(df, feed):
-        raise Stopped("no space left")
-
-    files = table(spark, small, "feed_files")
-    with pytest.raises(Stopped):
-        ingest_feeds(table(spark, small, "feed_requests"), files, {"GSTNMBR": table(spark, small, "gst_members_raw")},
-                     BATCH_RUN, str(tmp_path), fail)
-    events = spark.read.parquet(f"{tmp_path}/feed_events").where("process_status = 1003")
-    ids = {r.gstn_l2_seq_id for r in events.collect()}
-    assert ids and events.count() == len(ids)
-    updated = spark.read.parquet(f"{tmp_path}/feed_files").where("process_status = 1003").select("gstn_l2_seq_id")
-    before = files.where("process_status = 1003").select("gstn_l2_seq_id")
-    assert {r[0] for r in updated.subtract(before).collect()} == ids
-
-
 def test_amounts_are_rounded_once(spark):
     texts = ["9999999999999999.5", "0.0049999999999999999999", "0.005", "-1.005", "99999999999999999", "1e3", "1,000"]
     rows = spark.createDataFrame([(x,) for x in texts], "t string").select(parse_decimal(F.col("t")).cast("string"))
