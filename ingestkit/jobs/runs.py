@@ -14,6 +14,7 @@ from ingestkit.jobs.validation import ROW_COLUMNS
 from ingestkit.operators import amend as a
 from ingestkit.operators import manifest as m
 from ingestkit.operators.totals import TOTAL_COLUMNS, control_totals
+from ingestkit.plans.database import StatementDatabase, file_outcomes, run_backlog_on_database, waiting_files
 from ingestkit.plans.inbox import load_statement_inbox
 from ingestkit.plans.publish import PublishedTables
 from ingestkit.plans.statements import (LEDGER_SCHEMA, LedgerState, RunFolder, StatementBatch,
@@ -122,3 +123,12 @@ def process_statement_inbox(spark: SparkSession, tables_dir: str, inbox: str) ->
                                  BATCH_RUN, RunFolder(spark, scratch_path(spark, "inbox-run")), DRAIN_BATCH_SIZE)
     return (state.view().join(m.pending_files(manifest).select("meta_info_seq_id"), "meta_info_seq_id", "left_semi")
             .drop("create_date", "create_by", "update_date", "update_by"))
+
+
+def drain_database_backlog(spark: SparkSession, tables_dir: str, url: str, properties: dict[str, str]) -> DataFrame:
+    """Processes all statement work pending in a database; what its tables say about these files afterwards."""
+    database = StatementDatabase(spark, url, properties)
+    waiting = waiting_files(database)
+    run_backlog_on_database(database, table(spark, tables_dir, "stmt_rows").select(*ROW_COLUMNS), table(spark, tables_dir, "pan_master"), BATCH_RUN,
+                            STATEMENT_INBOX, RunFolder(spark, scratch_path(spark, "database-run")), DRAIN_BATCH_SIZE)
+    return file_outcomes(database, waiting, BATCH_RUN)

@@ -229,6 +229,11 @@ class RunFolder:
         else:
             self.append("ledger_appends", df)
 
+    def of_batch(self, name: str, batch: int) -> DataFrame | None:
+        """What a finished batch wrote to a table, None if nothing."""
+        stored = self._stored(name)
+        return None if stored is None else stored.where(F.col("batch") == batch).drop("batch", "step")
+
     def read(self, name: str, schema: str) -> DataFrame:
         stored = self._stored(name, schema)
         if stored is None:
@@ -374,7 +379,8 @@ def _stored_by_batch(plan: DataFrame, rows: DataFrame, inbox: str, kind: str) ->
 
 
 def run_kind(kind: str, manifest: DataFrame, rows: DataFrame | RowReader, state: LedgerState, master: DataFrame,
-             ctx: RunContext, inbox: str, batch_size: int, start_batch: int = 0) -> int:
+             ctx: RunContext, inbox: str, batch_size: int, start_batch: int = 0,
+             after_batch: Callable[[int], None] | None = None) -> int:
     """Processes every pending file of ``kind``, round by round and batch by batch.
 
     The plan (round, batch per file) is made once from the manifest at the
@@ -398,16 +404,19 @@ def run_kind(kind: str, manifest: DataFrame, rows: DataFrame | RowReader, state:
             matched = stored.where(here).drop("round_no", "batch_no")
         run_batch(n, files, matched, current_manifest(manifest, state.run), state, master, ctx, inbox,
                   amendments=kind in ("CB", "DB"))
+        if after_batch is not None:
+            after_batch(n)
     return n
 
 
 def load_statements(kinds: Sequence[str], manifest: DataFrame, rows: DataFrame | RowReader, ledger: DataFrame,
                     master: DataFrame, ctx: RunContext, inbox: str, run: RunFolder,
-                    batch_size: int) -> LedgerState:
+                    batch_size: int, after_batch: Callable[[int], None] | None = None) -> LedgerState:
     """Runs the given kinds in order (new, then corrections, then deletions) until none is pending.
 
     Corrections run before any deletion whatever their arrival order. ``rows`` is a table of
     scanned rows, or a function that reads the rows of the files it is given.
+    ``after_batch`` is called with the number of each batch once that is finished.
     """
     now = current_manifest(manifest, run)
     roots = m.pending_roots(m.pending_files(now, kinds=kinds)).select("root_stmnt_id").distinct()
@@ -417,5 +426,5 @@ def load_statements(kinds: Sequence[str], manifest: DataFrame, rows: DataFrame |
     n = run.batch
     for kind in kinds:
         n = run_kind(kind, current_manifest(manifest, run), rows, state, master, ctx, inbox, batch_size,
-                     start_batch=n)
+                     start_batch=n, after_batch=after_batch)
     return state
