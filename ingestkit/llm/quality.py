@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingestkit.session import snapshot
+from ingestkit.session import ScratchTables, snapshot
 
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -97,36 +97,56 @@ def text_measures(docs: DataFrame, text: str = "text", rules: QualityRules = Qua
             .drop("_words", "_lines", "_runs"))
 
 
-def _distinct_texts() -> Column:
-    """Number of texts in a group, near copies counted once, by the columns ``low`` and ``high``.
+def _line_keys(line: Column) -> Column:
+    """Up to four hashes of four words in a row: the two smallest and the two largest ones of a normalised line.
 
-    These are the smallest and the largest hash of four words in a row; a near
-    copy mostly shares both with its original, and nearly always one. With the
-    hashes as nodes and the texts as links, a group of copies is one connected
-    part, and there are at least as many parts as there are more nodes than links.
+    Lines that differ in a few words mostly have one in common, unrelated ones hardly ever.
     """
-    return F.count_distinct("low") + F.count_distinct("high") - F.count_distinct("low", "high")
+    hashes = F.transform(F.split(line, " "), lambda w: F.xxhash64(w))
+    runs = F.transform(F.sequence(F.lit(1), F.size(hashes) - 3), lambda i: F.xxhash64(F.slice(hashes, i, 4)))
+    return F.when(F.size(hashes) > 3, _outermost(F.sort_array(runs))).otherwise(F.array().cast("array<bigint>"))
+
+
+def _outermost(ordered: Column) -> Column:
+    n = F.size(ordered)
+    return F.array_distinct(F.concat(F.slice(ordered, 1, 2), F.slice(ordered, F.greatest(n - 1, F.lit(1)), 2)))
 
 
 def frequent_lines(docs: DataFrame, text: str = "text", host: str = "source",
                    rules: QualityRules = QualityRules()) -> DataFrame:
     """Frequent lines of each host: (host, line), where ``line`` is the hash of the normalised line.
 
-    Counts cover all documents; a null host is a host of its own.
+    Documents with a shared line are told apart by what is left of them without shared lines and without
+    near copies of these. Pages with one long notice leave their own texts and count each; copies
+    and near copies of a text leave nothing, and count as one document. Counts cover all documents; a
+    null host is a host of its own.
     """
-    rows = docs.select(F.col(host).alias("host"), F.col(text).alias("text"),
-                       F.transform(F.split(F.lower(text), SPACES), lambda w: F.xxhash64(w)).alias("runs"))
-    for step in (1, 2):
-        rows = rows.withColumn("runs", _joined("runs", step))
-    low, high = (F.coalesce(x("runs"), F.xxhash64("text")) for x in (F.array_min, F.array_max))
-    rows = rows.select("host", low.alias("low"), high.alias("high"), _line_hashes(F.col("text")).alias("lines"))
-    totals = rows.groupBy("host").agg(_distinct_texts().alias("documents"))
-    counts = (rows.select("host", "low", "high", F.explode(F.array_distinct("lines.line")).alias("line"))
-              .groupBy("host", "line").agg(_distinct_texts().alias("holders"))
-              .where(F.col("holders") >= rules.frequent_documents))
-    return (counts.alias("c").join(totals.alias("t"), F.col("c.host").eqNullSafe(F.col("t.host")))
-            .where(F.col("holders") >= F.col("documents") * rules.frequent_share)
-            .select("c.host", "line"))
+    tables = ScratchTables(docs.sparkSession, "frequent-lines")
+    rows = docs.select(F.xxhash64(host).alias("host"), F.xxhash64(text).alias("doc"), F.col(text).alias("text"))
+    held = tables.store(rows.select("host", "doc", F.explode(F.array_distinct(_line_hashes(F.col("text"))["line"])).alias("line")))
+    common = tables.store(held.groupBy("host", "line").agg(F.count_distinct("doc").alias("n"))
+                          .where(F.col("n") >= rules.frequent_documents).select("host", "line"))
+    shared = tables.store(held.join(common, ["host", "line"]).distinct())
+    holders = shared.select("host", "doc").distinct()
+
+    lines = F.filter(F.transform(F.split("text", "\n"), _normal), lambda x: x != "")
+    parts = tables.store(rows.join(holders, ["host", "doc"]).select("host", "doc", F.explode(F.transform(
+        lines, lambda x: F.struct(F.xxhash64(x).alias("line"), _line_keys(x).alias("keys")))).alias("l")).select("host", "doc", "l.*"))
+    own = parts.join(common, ["host", "line"], "left_anti")
+    known = parts.join(common, ["host", "line"], "left_semi").select("host", F.explode("keys").alias("key")).distinct()
+    changed = own.select("host", "doc", "line", F.explode("keys").alias("key")).join(known, ["host", "key"], "left_semi").select("host", "doc", "line").distinct()
+    left = own.select("host", "doc", "line").distinct().join(changed, ["host", "doc", "line"], "left_anti").groupBy("host", "doc").agg(F.bit_xor("line").alias("left"))
+    told = tables.store(holders.join(left, ["host", "doc"], "left").withColumn("left", F.coalesce("left", F.lit(0))))
+
+    totals = (held.select("host", "doc").distinct().groupBy("host").agg(F.count("*").alias("texts"))
+              .join(told.groupBy("host").agg((F.count_distinct("left") - F.count("*")).alias("fewer")), "host")
+              .select("host", (F.col("texts") + F.col("fewer")).alias("documents")))
+    frequent = (shared.join(told, ["host", "doc"]).groupBy("host", "line").agg(F.count_distinct("left").alias("holders")).join(totals, "host")
+                .where((F.col("holders") >= rules.frequent_documents) & (F.col("holders") >= F.col("documents") * rules.frequent_share)))
+    names = docs.select(F.col(host).alias("name"), F.xxhash64(host).alias("host")).distinct()
+    found = snapshot(frequent.select("host", "line").join(names, "host").select(F.col("name").alias("host"), "line"))
+    tables.remove()
+    return found
 
 
 def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source",
@@ -140,7 +160,7 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ho
     rows get equal verdicts; an empty table gives an empty result. A column
     that is already named ``quality`` is replaced.
     """
-    common = snapshot(frequent_lines(docs, text, host, rules))
+    common = frequent_lines(docs, text, host, rules)
     lines = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("doc"), F.col(host).alias("host"),
                         F.explode(_line_hashes(F.col(text))).alias("l"))
     # Equal rows are gathered together; a line counts once for each of its places in the text.

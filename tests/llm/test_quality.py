@@ -1,5 +1,7 @@
+import random
 from collections import Counter
 
+import pytest
 from samples import SPACED, corpus, frame
 
 from ingestkit.llm import quality
@@ -53,6 +55,28 @@ def test_lines_are_frequent_in_small_and_large_hosts_but_not_by_near_copies(spar
     assert quality.judge_documents(frame(spark, rows)).where("doc_id >= 2000 AND NOT quality.kept").count() == 0
 
 
+@pytest.mark.parametrize("pages,holders", [(50, 50), (1000, 100), (300, 30), (20, 10)])
+def test_a_notice_longer_than_the_page_is_found(spark, pages, holders):
+    notice = " ".join(f"notice{k}" for k in range(150))
+    own = lambda i: " ".join(f"word{i}x{k}" for k in range(40))
+    rows = [(i, f"{notice}\n{own(i)}" if i < holders else own(i), None) for i in range(pages)]
+    judged = quality.judge_documents(frame(spark, rows))
+    assert {r.doc_id for r in judged.where("NOT quality.kept").collect()} == set(range(holders))
+
+
+def test_frequent_lines_match_a_plain_count(spark):
+    rnd = random.Random(2)
+    lines = [" ".join(f"line{i}w{k}" for k in range(rnd.randint(1, 12))) for i in range(40)]
+    rows = []
+    for i in range(300):  # each text has a line of its own, so each counts
+        own = [f"own{i} text{i} of{i} page{i} number{i}", *(rnd.choice(lines[:rnd.choice([2, 8, 40])]).upper() for _ in range(3))]
+        rows.append((i, "\n".join(own), f"host{i % 7 if i < 200 else 9}"))
+    hosts = {h: [set(t.lower().split("\n")) for _, t, own in rows if own == h] for _, _, h in rows}
+    want = sum(n >= max(3, 0.1 * len(texts)) for texts in hosts.values() for n in Counter(x for t in texts for x in t).values())
+    found = quality.frequent_lines(frame(spark, rows * 2), rules=quality.QualityRules(frequent_share=0.1)).collect()
+    assert len(found) == len(set(found)) == want > 20
+
+
 def test_repeated_frequent_lines_count_each_time(spark):
     own = lambda i: "\n".join(f"news{i}x{k}\nread  more about this" for k in range(30))
     rows = [(i, own(i), "a") for i in range(10)] + [(0, own(0), "a")]
