@@ -97,19 +97,18 @@ def text_measures(docs: DataFrame, text: str = "text", rules: QualityRules = Qua
             .drop("_words", "_lines", "_runs"))
 
 
-def _line_keys(line: Column) -> Column:
-    """Up to four hashes of four words in a row: the two smallest and the two largest ones of a normalised line.
+def _with_line_keys(lines: DataFrame) -> DataFrame:
+    """Replaces the normalised ``text`` of each line by its hash ``line`` and by ``keys``.
 
+    These are up to four hashes of four words in a row, the two smallest and the two largest ones.
     Lines that differ in a few words mostly have one in common, unrelated ones hardly ever.
     """
-    hashes = F.transform(F.split(line, " "), lambda w: F.xxhash64(w))
-    runs = F.transform(F.sequence(F.lit(1), F.size(hashes) - 3), lambda i: F.xxhash64(F.slice(hashes, i, 4)))
-    return F.when(F.size(hashes) > 3, _outermost(F.sort_array(runs))).otherwise(F.array().cast("array<bigint>"))
-
-
-def _outermost(ordered: Column) -> Column:
-    n = F.size(ordered)
-    return F.array_distinct(F.concat(F.slice(ordered, 1, 2), F.slice(ordered, F.greatest(n - 1, F.lit(1)), 2)))
+    out = lines.select("host", "doc", F.xxhash64("text").alias("line"), F.transform(F.split("text", " "), lambda w: F.xxhash64(w)).alias("runs"))
+    for step in (1, 2):
+        out = out.withColumn("runs", _joined("runs", step))
+    out = out.withColumn("runs", F.sort_array(F.filter("runs", lambda x: x.isNotNull())))
+    outermost = F.concat(F.slice("runs", 1, 2), F.slice("runs", F.greatest(F.size("runs") - 1, F.lit(1)), 2))
+    return out.select("host", "doc", "line", F.array_distinct(outermost).alias("keys"))
 
 
 def frequent_lines(docs: DataFrame, text: str = "text", host: str = "source",
@@ -130,8 +129,8 @@ def frequent_lines(docs: DataFrame, text: str = "text", host: str = "source",
     holders = shared.select("host", "doc").distinct()
 
     lines = F.filter(F.transform(F.split("text", "\n"), _normal), lambda x: x != "")
-    parts = tables.store(rows.join(holders, ["host", "doc"]).select("host", "doc", F.explode(F.transform(
-        lines, lambda x: F.struct(F.xxhash64(x).alias("line"), _line_keys(x).alias("keys")))).alias("l")).select("host", "doc", "l.*"))
+    parts = tables.store(_with_line_keys(
+        rows.join(holders, ["host", "doc"]).select("host", "doc", F.explode(F.array_distinct(lines)).alias("text"))))
     own = parts.join(common, ["host", "line"], "left_anti")
     known = parts.join(common, ["host", "line"], "left_semi").select("host", F.explode("keys").alias("key")).distinct()
     changed = own.select("host", "doc", "line", F.explode("keys").alias("key")).join(known, ["host", "key"], "left_semi").select("host", "doc", "line").distinct()
