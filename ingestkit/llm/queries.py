@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ingestkit.llm import (chats, contamination, copiedbytes, divergence, languages, licenses, nearcopies, negatives, pages, passages,
                            quality, sentencepieces, tokencounts)
-from ingestkit.session import scratch_path
+from ingestkit.session import snapshot
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,12 +76,15 @@ def good_documents(docs: DataFrame) -> DataFrame:
     """Documents that pass the quality rules, without the frequent lines of their host.
 
     The verdicts are written before they are filtered on: Spark would otherwise
-    copy the filter into the measuring steps and repeat those many times over.
+    copy the filter into the measuring steps and repeat those many times over. The
+    texts aren't written with them; a verdict finds its rows by id and by a hash of the text.
     """
-    path = scratch_path(docs.sparkSession, "judged-documents")
-    quality.judge_documents(docs).write.parquet(path)
-    judged = docs.sparkSession.read.parquet(path).where("quality.kept")
-    return _measured(quality.without_frequent_lines(judged)).select(docs.columns)
+    judged = quality.judge_documents(docs).select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text_hash"), "quality.kept", "quality.frequent")
+    verdicts = snapshot(judged).dropDuplicates(["_id", "_text_hash"])
+    own = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_text_hash"))
+    kept = docs.join(verdicts.where("NOT kept"), own, "left_anti")
+    lines = verdicts.where("kept AND frequent IS NOT NULL").select("_id", "_text_hash", F.struct("frequent").alias("quality"))
+    return _measured(quality.without_frequent_lines(kept.join(lines, own, "left"))).select(docs.columns)
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
