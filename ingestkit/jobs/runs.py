@@ -13,6 +13,7 @@ from ingestkit.jobs.tables import BATCH_RUN, BATCH_SIZE, STATEMENT_INBOX, table
 from ingestkit.jobs.validation import ROW_COLUMNS
 from ingestkit.operators import amend as a
 from ingestkit.operators import manifest as m
+from ingestkit.operators import repair as rp
 from ingestkit.operators.totals import TOTAL_COLUMNS, control_totals
 from ingestkit.plans.database import StatementDatabase, file_outcomes, run_backlog_on_database, waiting_files
 from ingestkit.plans.inbox import load_statement_inbox
@@ -132,3 +133,14 @@ def drain_database_backlog(spark: SparkSession, tables_dir: str, url: str, prope
     run_backlog_on_database(database, table(spark, tables_dir, "stmt_rows").select(*ROW_COLUMNS), table(spark, tables_dir, "pan_master"), BATCH_RUN,
                             STATEMENT_INBOX, RunFolder(spark, scratch_path(spark, "database-run")), DRAIN_BATCH_SIZE)
     return file_outcomes(database, waiting, BATCH_RUN)
+
+
+def repair_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Puts the ledger in order after faulty reruns; removed rows, changed flags and the manifest's new totals are stored beside it."""
+    manifest, path = table(spark, tables_dir, "stmt_files"), scratch_path(spark, "repair")
+    repair = rp.repair_ledger(table(spark, tables_dir, "stmt_ledger"), manifest, table(spark, tables_dir, "pan_master"))
+    repair.removed.write.parquet(f"{path}/removed")
+    repair.reflagged.write.parquet(f"{path}/reflagged")
+    repair.ledger.write.parquet(f"{path}/ledger")
+    rp.with_new_totals(manifest, repair.totals).write.parquet(f"{path}/manifest")
+    return spark.read.parquet(f"{path}/ledger").select("meta_info_seq_id", "rsn", "pan", "intrst_amount", "valid_pan_flag", "status_flag", "create_date")
