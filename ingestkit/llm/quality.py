@@ -121,16 +121,15 @@ def frequent_lines(docs: DataFrame, text: str = "text", host: str = "source",
     null host is a host of its own.
     """
     tables = ScratchTables(docs.sparkSession, "frequent-lines")
-    rows = docs.select(F.xxhash64(host).alias("host"), F.xxhash64(text).alias("doc"), F.col(text).alias("text"))
-    held = tables.store(rows.select("host", "doc", F.explode(F.array_distinct(_line_hashes(F.col("text"))["line"])).alias("line")))
+    lines = F.filter(F.transform(F.split(text, "\n"), _normal), lambda x: x != "")
+    # From here on only hashes move between tasks, never texts.
+    held = tables.store(_with_line_keys(docs.select(
+        F.xxhash64(host).alias("host"), F.xxhash64(text).alias("doc"), F.explode(F.array_distinct(lines)).alias("text"))))
     common = tables.store(held.groupBy("host", "line").agg(F.count_distinct("doc").alias("n"))
                           .where(F.col("n") >= rules.frequent_documents).select("host", "line"))
-    shared = tables.store(held.join(common, ["host", "line"]).distinct())
-    holders = shared.select("host", "doc").distinct()
-
-    lines = F.filter(F.transform(F.split("text", "\n"), _normal), lambda x: x != "")
-    parts = tables.store(_with_line_keys(
-        rows.join(holders, ["host", "doc"]).select("host", "doc", F.explode(F.array_distinct(lines)).alias("text"))))
+    shared = tables.store(held.select("host", "doc", "line").join(common, ["host", "line"]).distinct())
+    holders = tables.store(shared.select("host", "doc").distinct())
+    parts = tables.store(held.join(holders, ["host", "doc"]))
     own = parts.join(common, ["host", "line"], "left_anti")
     known = parts.join(common, ["host", "line"], "left_semi").select("host", F.explode("keys").alias("key")).distinct()
     changed = own.select("host", "doc", "line", F.explode("keys").alias("key")).join(known, ["host", "key"], "left_semi").select("host", "doc", "line").distinct()
