@@ -129,7 +129,8 @@ def frequent_lines(docs: DataFrame, text: str = "text", host: str = "source",
                           .where(F.col("n") >= rules.frequent_documents).select("host", "line"))
     shared = tables.store(held.select("host", "doc", "line").join(common, ["host", "line"]).distinct())
     holders = tables.store(shared.select("host", "doc").distinct())
-    parts = tables.store(held.join(holders, ["host", "doc"]))
+    # The holders grow with the corpus, so they are never broadcast.
+    parts = tables.store(held.join(holders.hint("merge"), ["host", "doc"]))
     own = parts.join(common, ["host", "line"], "left_anti")
     known = parts.join(common, ["host", "line"], "left_semi").select("host", F.explode("keys").alias("key")).distinct()
     changed = own.select("host", "doc", "line", F.explode("keys").alias("key")).join(known, ["host", "key"], "left_semi").select("host", "doc", "line").distinct()
