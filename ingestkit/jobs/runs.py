@@ -17,7 +17,7 @@ from ingestkit.operators import repair as rp
 from ingestkit.operators.totals import TOTAL_COLUMNS, control_totals
 from ingestkit.plans.database import StatementDatabase, file_outcomes, run_backlog_on_database, waiting_files
 from ingestkit.plans.inbox import load_statement_inbox
-from ingestkit.plans.publish import PublishedTables
+from ingestkit.plans.publish import PublishedBuckets, PublishedTables
 from ingestkit.plans.statements import (LEDGER_SCHEMA, LedgerState, RunFolder, StatementBatch,
                                         current_manifest, load_statements)
 from ingestkit.session import scratch_path
@@ -144,3 +144,38 @@ def repair_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     repair.ledger.write.parquet(f"{path}/ledger")
     rp.with_new_totals(manifest, repair.totals).write.parquet(f"{path}/manifest")
     return spark.read.parquet(f"{path}/ledger").select("meta_info_seq_id", "rsn", "pan", "intrst_amount", "valid_pan_flag", "status_flag", "create_date")
+
+
+def family_totals(state: LedgerState) -> DataFrame:
+    """Control totals of every file of the families that a finished run worked on, files of earlier runs included.
+
+    Corrections and deletions change what such files still contribute, so their active records and
+    amount before the run are given too.
+    """
+    before = control_totals(state.base.join(state.families.files, "meta_info_seq_id", "left_semi"))
+    measures = ("upd_total_rec_count", "upd_total_amount")
+    return (control_totals(state.families.finished())
+            .join(before.select("meta_info_seq_id", *(F.col(c).alias(f"prev_{c}") for c in measures)), "meta_info_seq_id", "left")
+            .withColumns({f"prev_{c}": F.coalesce(f"prev_{c}", F.lit(0)).cast("bigint") for c in measures}))
+
+
+def refresh_family_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processes all pending statement work; the totals of every file of its families afterwards."""
+    state, _ = run_statements(spark, tables_dir, ("NB", "CB", "DB"), batch_size=DRAIN_BATCH_SIZE)
+    return family_totals(state)
+
+
+def publish_changed_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the ledger, applies the pending deletions to it and publishes the buckets that they changed; each bucket's version and rows."""
+    published = PublishedBuckets(spark, scratch_path(spark, "published-buckets"))
+    published.publish(table(spark, tables_dir, "stmt_ledger"), table(spark, tables_dir, "stmt_files"))
+    publish_deletions(published, table(spark, tables_dir, "stmt_rows").select(*ROW_COLUMNS), table(spark, tables_dir, "pan_master"))
+    return published.ledger().groupBy("bucket", "version").agg(
+        F.count("*").alias("ledger_rows"), F.count_if(F.col("status_flag") == "A").alias("active_rows"))
+
+
+def publish_deletions(published: PublishedBuckets, rows: DataFrame, master: DataFrame) -> int:
+    """Applies the deletions pending in the published manifest; the number of the new publication, 0 if nothing changed."""
+    manifest, run = published.manifest(), RunFolder(published.spark, scratch_path(published.spark, "deletion-run"))
+    state = load_statements(("DB",), manifest, rows, published.ledger(), master, BATCH_RUN, STATEMENT_INBOX, run, BATCH_SIZE)
+    return published.publish(state.families.finished(), current_manifest(manifest, run), state.families.files)

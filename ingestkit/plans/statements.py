@@ -17,10 +17,11 @@ and replaced file ids as small tables, and ``LedgerState.view`` applies them
 to the base ledger at read time. Every batch writes its outputs to the run
 folder before the next batch reads them, which also cuts the lineage.
 
-A table of scanned rows is read once per kind and stored by round and batch. An inbox
-of files is read batch by batch instead, only the files that the batch names. The
-ledger is read once for the families that have pending files. Batches read only
-these, so their number doesn't multiply the scans of the large tables.
+All batches of a run are planned at its start. A table of scanned rows is read once and
+stored by batch. An inbox of files is read batch by batch instead, only the files that
+the batch names. The ledger is read once for the families that have pending files. Their
+rows are stored for the batch that needs them next, and each batch hands its own
+families on. So a batch reads no rows of other families, however many came before it.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingestkit.operators import amend as a
@@ -234,13 +235,14 @@ class RunFolder:
         stored = self._stored(name)
         return None if stored is None else stored.where(F.col("batch") == batch).drop("batch", "step")
 
-    def read(self, name: str, schema: str) -> DataFrame:
+    def read(self, name: str, schema: str, current: bool = False) -> DataFrame:
+        """What the run has written to a table so far, or only its current batch."""
         stored = self._stored(name, schema)
         if stored is None:
             return self.spark.createDataFrame([], schema)
         own = (F.col("batch") == self.batch) & (F.col("step") <= self.steps.get(name, 0))
         names = self.spark.createDataFrame([], schema).columns
-        return stored.where((F.col("batch") <= self.finished) | own).select(*names)
+        return stored.where(own if current else (F.col("batch") <= self.finished) | own).select(*names)
 
 
 LEDGER_SCHEMA = ("meta_info_seq_id bigint, rsn bigint, fin_year_id int, name string, pan string, "
@@ -257,30 +259,60 @@ FILE_ID_SCHEMA = "meta_info_seq_id bigint"
 ERROR_SCHEMA = "meta_info_seq_id bigint, vldtn_id int, rec_count bigint, create_date timestamp_ntz, create_by string"
 
 
-@dataclass
-class LedgerState:
-    """The ledger as a base table plus this run's written deltas.
+class FamilyLedger:
+    """The ledger rows of all families with pending files, each family stored for the batch that needs it next.
 
-    ``families`` holds the base rows of all statements that the run can touch.
+    ``plan`` has the pending files with their ``batch``; ``files`` is the family file list
+    (``meta_info_seq_id``, ``root_stmnt_id``). A family that no batch needs any more is stored for batch 0.
     """
 
+    def __init__(self, plan: DataFrame, files: DataFrame):
+        self.spark, self.files = plan.sparkSession, files
+        self.path = scratch_path(self.spark, "family-ledger")
+        by_batch = Window.partitionBy("root_stmnt_id").orderBy("batch")
+        self.visits = plan.select("root_stmnt_id", "batch", F.lead("batch", 1, 0).over(by_batch).alias("next_batch"))
+
+    def start(self, ledger: DataFrame) -> None:
+        """Stores the families' rows as they are before the run's first batch."""
+        self._store(0, ledger, self.visits.groupBy("root_stmnt_id").agg(F.min("batch").alias("next_batch")))
+
+    def hand_on(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Stores the rows of a batch's families as the batch leaves them, and returns them."""
+        self._store(batch, rows, self.visits.where(F.col("batch") == batch).drop("batch"))
+        return self._rows(F.col("after") == batch)
+
+    def needed_by(self, batch: int) -> DataFrame:
+        """The rows of the families that a batch works on, as earlier batches left them."""
+        return self._rows(F.col("next_batch") == batch)
+
+    def finished(self) -> DataFrame:
+        """The rows of all families that have no further batch."""
+        return self._rows(F.col("next_batch") == 0)
+
+    def _store(self, after: int, rows: DataFrame, onward: DataFrame) -> None:
+        routes = self.files.join(onward, "root_stmnt_id").select("meta_info_seq_id", "next_batch")
+        (rows.select(*LEDGER_COLUMNS).join(routes, "meta_info_seq_id").hint("rebalance", F.col("next_batch"))
+         .write.mode("overwrite").partitionBy("next_batch").parquet(f"{self.path}/after={after}"))
+
+    def _rows(self, condition: Column) -> DataFrame:
+        stored = self.spark.read.schema(f"{LEDGER_SCHEMA}, after int, next_batch int").parquet(self.path)
+        return stored.where(condition).select(*LEDGER_COLUMNS)
+
+
+@dataclass
+class LedgerState:
+    """The ledger as a base table plus this run's written deltas; ``families`` is the part that the run works on."""
+
     base: DataFrame
     run: RunFolder
-    families: DataFrame
+    families: FamilyLedger | None = None
 
-    def view(self, exclude: DataFrame | None = None, touched: bool = False) -> DataFrame:
+    def view(self) -> DataFrame:
         """Current ledger: base rows of files not replaced by this run, plus appended rows,
-        with retired versions flagged inactive. ``exclude`` drops rows of further files
-        (a batch's own files, whose old rows it replaces); ``touched`` leaves out statements
-        without pending files."""
-        replaced = self.run.read("replaced_files", FILE_ID_SCHEMA)
-        if exclude is not None:
-            replaced = replaced.unionByName(exclude.select("meta_info_seq_id"))
-        base = (self.families if touched else self.base).select(*LEDGER_COLUMNS).join(replaced.distinct(), "meta_info_seq_id", "left_anti")
-        appended = self.run.read("ledger_appends", LEDGER_SCHEMA)
-        if exclude is not None:
-            appended = appended.join(exclude.select("meta_info_seq_id"), "meta_info_seq_id", "left_anti")
-        current = base.unionByName(appended)
+        with retired versions flagged inactive."""
+        replaced = self.run.read("replaced_files", FILE_ID_SCHEMA).distinct()
+        base = self.base.select(*LEDGER_COLUMNS).join(replaced, "meta_info_seq_id", "left_anti")
+        current = base.unionByName(self.run.read("ledger_appends", LEDGER_SCHEMA))
         return ch.retire_versions(current, self.run.read("retired_keys", KEY_SCHEMA))
 
 
@@ -298,8 +330,10 @@ def run_batch(batch_no: int, files: DataFrame, matched: DataFrame, manifest: Dat
     run = state.run
     run.begin(batch_no)
     ids = files.select("meta_info_seq_id")
+    # Rows of this batch's files left by a stopped run are replaced, never added to.
+    before = state.families.needed_by(batch_no).join(ids, "meta_info_seq_id", "left_anti")
     batch = StatementBatch(files=bounded_broadcast(files, BROADCAST_FILES), rows=matched, manifest=manifest,
-                           ledger=state.view(exclude=ids, touched=True), master=master, ctx=ctx, inbox=inbox, spec=spec)
+                           ledger=before, master=master, ctx=ctx, inbox=inbox, spec=spec)
     batch.__dict__["matched"] = matched
     # Validate the batch once, and fix the history before anything is written,
     # so two corrections of one record in a batch cannot see each other's rows.
@@ -310,7 +344,6 @@ def run_batch(batch_no: int, files: DataFrame, matched: DataFrame, manifest: Dat
         batch.__dict__["history"] = run.spark.createDataFrame([], HISTORY_SCHEMA)
     errors = batch.__dict__["error_log"] = snapshot(batch.error_log)
 
-    # Rows of this batch's files left by a stopped run are replaced, never added to.
     run.append("replaced_files", ids)
     try:
         run.append_ledger(batch.ledger_rows)
@@ -331,7 +364,9 @@ def run_batch(batch_no: int, files: DataFrame, matched: DataFrame, manifest: Dat
         retire = snapshot(batch.retirements)
         run.append("events", _events(retire, batch_no))
         run.append("retired_keys", retire.select("target_table_meta_id", "target_table_rsn"))
-    run.append("events", _events(batch.loaded_events(state.view(touched=True)), batch_no))
+    after = ch.retire_versions(before.unionByName(run.read("ledger_appends", LEDGER_SCHEMA, current=True)),
+                               run.read("retired_keys", KEY_SCHEMA, current=True))
+    run.append("events", _events(batch.loaded_events(state.families.hand_on(batch_no, after)), batch_no))
 
     this_run = run.read("events", EVENT_SCHEMA).where(F.col("batch_no") == batch_no)
     touched = this_run.where(F.col("prcs_stage") != "DMI").select("meta_info_seq_id").distinct()
@@ -367,48 +402,30 @@ def plan_rounds(pending: DataFrame, batch_size: int) -> DataFrame:
             .withColumn("batch_no", F.ceil(F.col("rank") / F.lit(batch_size)).cast("int")).drop("rank"))
 
 
-def _stored_by_batch(plan: DataFrame, rows: DataFrame, inbox: str, kind: str) -> DataFrame:
-    """The planned files' rows, stored by round and batch."""
-    spark, path = plan.sparkSession, scratch_path(plan.sparkSession, f"pending-rows-{kind}")
-    files = bounded_broadcast(plan.select(*FILE_COLUMNS, "round_no", "batch_no"), BROADCAST_FILES)
+def plan_batches(pending: DataFrame, kinds: Sequence[str], batch_size: int, start: int = 0) -> tuple[DataFrame, list[tuple[int, str]]]:
+    """The pending files with their number ``batch`` in the run, from ``start`` + 1, and (number, kind) of each batch.
+
+    All batches of one kind come before those of the next, and within a kind round by round.
+    Only the distinct batches reach Spark's driver.
+    """
+    planned = snapshot(plan_rounds(pending, batch_size))
+    key = ["stmnt_type", "round_no", "batch_no"]
+    found = sorted((kinds.index(r.stmnt_type), r.round_no, r.batch_no) for r in planned.select(*key).distinct().collect())
+    steps = [(n, kinds[kind], round_no, batch_no) for n, (kind, round_no, batch_no) in enumerate(found, start + 1)]
+    numbers = planned.sparkSession.createDataFrame(steps, "batch int, stmnt_type string, round_no int, batch_no int")
+    return planned.join(F.broadcast(numbers), key).drop("round_no", "batch_no"), [(n, kind) for n, kind, _, _ in steps]
+
+
+def _stored_by_batch(plan: DataFrame, rows: DataFrame, inbox: str) -> DataFrame:
+    """The planned files' rows, stored by batch."""
+    spark, path = plan.sparkSession, scratch_path(plan.sparkSession, "pending-rows")
+    files = bounded_broadcast(plan.select(*FILE_COLUMNS, "batch"), BROADCAST_FILES)
     matched = s.match_rows(files, rows, inbox)
     # Rows of one batch come together in few files; a large batch is split over several tasks.
-    (matched.hint("rebalance", F.col("round_no"), F.col("batch_no"))
-     .write.partitionBy("round_no", "batch_no").parquet(path))
+    matched.hint("rebalance", F.col("batch")).write.partitionBy("batch").parquet(path)
     return spark.read.schema(matched.schema).parquet(path)
 
 
-def run_kind(kind: str, manifest: DataFrame, rows: DataFrame | RowReader, state: LedgerState, master: DataFrame,
-             ctx: RunContext, inbox: str, batch_size: int, start_batch: int = 0,
-             after_batch: Callable[[int], None] | None = None) -> int:
-    """Processes every pending file of ``kind``, round by round and batch by batch.
-
-    The plan (round, batch per file) is made once from the manifest at the
-    start; only its distinct (round, batch) numbers reach the driver.
-    Returns the next free batch number.
-    """
-    plan = snapshot(plan_rounds(m.pending_files(manifest, kinds=(kind,)), batch_size))
-    steps = [(r["round_no"], r["batch_no"]) for r in
-             plan.select("round_no", "batch_no").distinct().orderBy("round_no", "batch_no").collect()]
-    if not steps:
-        return start_batch
-    stored = None if callable(rows) else _stored_by_batch(plan, rows, inbox, kind)
-    n = start_batch
-    for round_no, batch_no in steps:
-        n += 1
-        here = (F.col("round_no") == round_no) & (F.col("batch_no") == batch_no)
-        files = plan.where(here)
-        if stored is None:
-            matched = snapshot(s.match_rows(bounded_broadcast(files.select(*FILE_COLUMNS), BROADCAST_FILES), rows(files), inbox))
-        else:
-            matched = stored.where(here).drop("round_no", "batch_no")
-        run_batch(n, files, matched, current_manifest(manifest, state.run), state, master, ctx, inbox,
-                  amendments=kind in ("CB", "DB"))
-        if after_batch is not None:
-            after_batch(n)
-    return n
-
-
 def load_statements(kinds: Sequence[str], manifest: DataFrame, rows: DataFrame | RowReader, ledger: DataFrame,
                     master: DataFrame, ctx: RunContext, inbox: str, run: RunFolder,
                     batch_size: int, after_batch: Callable[[int], None] | None = None) -> LedgerState:
@@ -418,13 +435,21 @@ def load_statements(kinds: Sequence[str], manifest: DataFrame, rows: DataFrame |
     scanned rows, or a function that reads the rows of the files it is given.
     ``after_batch`` is called with the number of each batch once that is finished.
     """
-    now = current_manifest(manifest, run)
-    roots = m.pending_roots(m.pending_files(now, kinds=kinds)).select("root_stmnt_id").distinct()
-    family = a.file_roots(manifest).join(roots, "root_stmnt_id", "left_semi").select("meta_info_seq_id")
-    state = LedgerState(ledger, run, snapshot(ledger.select(*LEDGER_COLUMNS).join(family, "meta_info_seq_id", "left_semi")))
+    kinds, now = list(kinds), current_manifest(manifest, run)
+    plan, steps = plan_batches(m.pending_files(now, kinds=kinds), kinds, batch_size, run.batch)
+    family = a.file_roots(manifest).join(plan.select("root_stmnt_id").distinct(), "root_stmnt_id", "left_semi")
+    state = LedgerState(ledger, run)
+    state.families = FamilyLedger(plan, snapshot(family.select("meta_info_seq_id", "root_stmnt_id")))
+    state.families.start(ledger if run.batch == 0 else state.view())
     master = cf.known_keys(master)
-    n = run.batch
-    for kind in kinds:
-        n = run_kind(kind, current_manifest(manifest, run), rows, state, master, ctx, inbox, batch_size,
-                     start_batch=n, after_batch=after_batch)
+    stored = None if callable(rows) or not steps else _stored_by_batch(plan, rows, inbox)
+    for n, kind in steps:
+        files = plan.where(F.col("batch") == n).drop("batch")
+        if stored is None:
+            matched = snapshot(s.match_rows(bounded_broadcast(files.select(*FILE_COLUMNS), BROADCAST_FILES), rows(files), inbox))
+        else:
+            matched = stored.where(F.col("batch") == n).drop("batch")
+        run_batch(n, files, matched, current_manifest(manifest, run), state, master, ctx, inbox, amendments=kind in ("CB", "DB"))
+        if after_batch is not None:
+            after_batch(n)
     return state
