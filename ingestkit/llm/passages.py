@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingestkit.llm import arrays
+from ingestkit.llm.columns import plainly_named
 
 #: Words in the runs whose smallest hash is the anchor of a window.
 ANCHOR_WORDS = 8
@@ -159,9 +160,11 @@ def cut_spans(docs: DataFrame, spans: DataFrame, key: str, text: str, inside: np
     Spans count words, or bytes where ``inside`` is None. ``cut`` holds
     ``n_units`` (words or bytes before), ``n_removed`` and ``n_spans`` (maximal
     removed runs). A word goes with the blanks after it; texts without spans
-    stay as they are, and so does a null text. Bytes are returned as binary.
+    stay as they are, and so does a null text. Bytes are returned as binary. A
+    column that is already named ``cut`` is replaced; other names can't clash.
     """
-    docs = docs.drop("cut")
+    given = docs.drop("cut").columns
+    docs, (key, text) = plainly_named(docs.drop("cut"), key, text)
     kind = T.StringType() if inside is not None else T.BinaryType()
     counts = T.StructType([T.StructField(x, T.LongType()) for x in ("n_units", "n_removed", "n_spans")])
     names = [*docs.columns, "cut"]
@@ -198,7 +201,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame, key: str, text: str, inside: np
             columns["cut"] = pa.array([x for _, x in out], pa.struct([(x, pa.int64()) for x in counts.names]))
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=names)
 
-    return docs.join(held, F.col(key) == F.col("_key"), "left").drop("_key").mapInArrow(run, schema)
+    return docs.join(held, F.col(key) == F.col("_key"), "left").drop("_key").mapInArrow(run, schema).toDF(*given, "cut")
 
 
 def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 20) -> DataFrame:

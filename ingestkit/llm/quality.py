@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ingestkit.llm.columns import plainly_named
 from ingestkit.session import ScratchTables, snapshot
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -159,6 +160,8 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ho
     rows get equal verdicts; an empty table gives an empty result. A column
     that is already named ``quality`` is replaced.
     """
+    given = docs.drop("quality").columns
+    docs, (key, text, host) = plainly_named(docs.drop("quality"), key, text, host)
     common = frequent_lines(docs, text, host, rules)
     lines = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("doc"), F.col(host).alias("host"),
                         F.explode(_line_hashes(F.col(text))).alias("l"))
@@ -167,7 +170,7 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ho
                                   & (F.col("l.l.line") == F.col("c.line")))
             .groupBy(F.col("l.key").alias("_key"), F.col("l.doc").alias("_doc"))
             .agg(F.collect_set("l.l").alias("_hit")))
-    measured = text_measures(docs.drop("quality"), text, rules)
+    measured = text_measures(docs, text, rules)
     m = F.col("measures")
     base = ((m["n_words"] < rules.least_words)
             | (100 * m["n_repeat_words"] > rules.most_repeated_percent * m["n_words"]))
@@ -178,7 +181,7 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ho
                 "measures.*", F.array_distinct("_hit.line").alias("frequent"), chars.alias("frequent_chars"),
                 base.alias("base_failed"),
                 (~base & (chars <= rules.depleted_share * m["word_chars"])).alias("kept")))
-            .drop("measures", "_text_hash", "_key", "_doc", "_hit"))
+            .drop("measures", "_text_hash", "_key", "_doc", "_hit").toDF(*given, "quality"))
 
 
 def without_frequent_lines(judged: DataFrame, text: str = "text") -> DataFrame:

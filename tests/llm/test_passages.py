@@ -48,3 +48,11 @@ def test_repeated_rows_are_one_document(spark):
 
 def test_empty_table(spark):
     assert passages.without_repeated_passages(frame(spark, corpus(1)).limit(0)).count() == 0
+
+
+def test_columns_with_the_names_of_helpers_stay(spark):
+    words = " ".join(f"w{k}" for k in range(30))
+    docs = spark.createDataFrame([(1, words, 5, 6, 7), (2, words, 5, 6, 7)], "doc_id long, text string, _starts long, _ends long, _key long")
+    cut = passages.without_repeated_passages(docs)
+    assert cut.columns == [*docs.columns, "cut"]
+    assert sorted((r.doc_id, r.text, r._starts, r._ends, r._key, r.cut.n_removed) for r in cut.collect()) == [(1, words, 5, 6, 7, 0), (2, "", 5, 6, 7, 30)]

@@ -87,3 +87,11 @@ def test_repeated_frequent_lines_count_each_time(spark):
 
 def test_empty_table(spark):
     assert quality.judge_documents(frame(spark, corpus(1)).limit(0)).count() == 0
+
+
+def test_columns_with_the_names_of_helpers_stay(spark):
+    docs = spark.createDataFrame([(1, "a few words", "x", 5, 6, 7)], "doc_id long, text string, source string, _hit long, measures long, _words long")
+    judged = quality.judge_documents(docs)
+    assert judged.columns == [*docs.columns, "quality"]
+    r = judged.first()
+    assert (r.doc_id, r.text, r._hit, r.measures, r._words, r.quality.n_words) == (1, "a few words", 5, 6, 7, 3)
