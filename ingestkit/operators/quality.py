@@ -64,52 +64,41 @@ def _key_columns(check: DuplicateCheck) -> list[Column]:
     return cols
 
 
-def duplicate_groups(rows: DataFrame, check: DuplicateCheck) -> DataFrame:
-    """Keys shared by more than one row of a file, with the smallest line number.
-
-    A group-by, not a window: partial aggregation runs before the shuffle,
-    so a key held by a third of all rows is still split across tasks.
-    """
-    keyed = rows.select(FILE, LINE, *_key_columns(check))
-    keys = [c for c in keyed.columns if c.startswith("k_")]
-    return (keyed.groupBy(FILE, *keys)
-            .agg(F.min(LINE).alias("first_line"), F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1).drop("n"))
+def _compared(spec: StatementSpec) -> list[str]:
+    return sorted({name for c in spec.duplicate_checks for name in c.columns} - {FILE, LINE})
 
 
-def _flag_duplicates_of(target: DataFrame, groups: DataFrame, check: DuplicateCheck, flag: str) -> DataFrame:
-    keys = [c for c in groups.columns if c.startswith("k_")]
-    g = groups.select(*[F.col(c).alias(f"g_{c}") for c in groups.columns])
-    keyed = target.select("*", *_key_columns(check))
-    cond = [keyed[FILE] == g[f"g_{FILE}"]] + [keyed[k].eqNullSafe(g[f"g_{k}"]) for k in keys]
-    joined = keyed.join(g, cond, "left")
-    return joined.withColumn(flag, F.coalesce(F.col(LINE) > F.col("g_first_line"), F.lit(False))) \
-        .drop(*g.columns, *keys)
+def _row_digest(spec: StatementSpec) -> Column:
+    """Tells apart rows of one file that carry the same line number."""
+    return F.xxhash64(*[x for name in _compared(spec) for x in (F.col(name).isNull(), F.col(name))])
 
 
-def with_duplicate_flags(rows: DataFrame, spec: StatementSpec) -> DataFrame:
-    """Adds one boolean column ``dup_<code>`` per duplicate check.
+def duplicate_codes(rows: DataFrame, spec: StatementSpec) -> DataFrame:
+    """The rows that repeat a key of an earlier line of their file: file, line, digest and ``dup_codes``.
 
-    Every check's groups come from the input rows; rows then join each
-    check's duplicate groups. Those are few, so AQE turns the joins into
-    broadcasts at runtime and the row table is not shuffled for them.
+    All checks share one narrow table with a row per line and check. Keys are
+    grouped, not windowed: partial aggregation runs before the shuffle, so a key held
+    by a third of all rows is still split across tasks.
     """
-    out = rows
-    for check in spec.duplicate_checks:
-        out = _flag_duplicates_of(out, duplicate_groups(rows, check), check, f"dup_{check.code}")
-    return out
+    checks = F.array(*[F.struct(F.lit(c.code).cast("int").alias("code"), F.array(*[k.cast("string") for k in _key_columns(c)]).alias("key"))
+                       for c in spec.duplicate_checks])
+    keyed = rows.select(FILE, LINE, _row_digest(spec).alias("_digest"), F.explode(checks).alias("k")).select(FILE, LINE, "_digest", "k.*")
+    repeated = (keyed.groupBy(FILE, "code", "key").agg(F.min(LINE).alias("_first"), F.max(LINE).alias("_last"))
+                .where(F.col("_last") > F.col("_first")).drop("_last"))
+    return (keyed.join(repeated, [FILE, "code", "key"]).where(F.col(LINE) > F.col("_first"))
+            .groupBy(FILE, LINE, "_digest").agg(F.collect_set("code").alias("dup_codes")))
 
 
 def flag_duplicates(rows: DataFrame, spec: StatementSpec) -> DataFrame:
     """One row per (flagged row, duplicate code)."""
-    flagged = with_duplicate_flags(rows, spec)
-    parts = [flagged.where(F.col(f"dup_{c.code}"))
-             .select(FILE, LINE, F.lit(c.code).cast("int").alias("vldtn_id"))
-             for c in spec.duplicate_checks]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return (_with_duplicate_codes(rows.select(FILE, LINE, *_compared(spec)), spec)
+            .select(FILE, LINE, F.explode("dup_codes").alias("vldtn_id")))
+
+
+def _with_duplicate_codes(rows: DataFrame, spec: StatementSpec) -> DataFrame:
+    """Adds ``dup_codes``, null for most rows. The full rows take part in this one join only."""
+    return (rows.withColumn("_digest", _row_digest(spec))
+            .join(duplicate_codes(rows, spec), [FILE, LINE, "_digest"], "left").select(*rows.columns, "dup_codes"))
 
 
 def validate_rows(rows: DataFrame, spec: StatementSpec) -> DataFrame:
@@ -118,12 +107,9 @@ def validate_rows(rows: DataFrame, spec: StatementSpec) -> DataFrame:
     ``rows`` are readable rows carrying the raw text fields and the file's
     ``fin_year_id``.
     """
-    flagged = with_duplicate_flags(rows, spec)
-    dup_codes = [F.when(F.col(f"dup_{c.code}"), F.lit(c.code)) for c in spec.duplicate_checks]
+    dup_codes = [F.when(F.array_contains("dup_codes", c.code), F.lit(c.code)) for c in spec.duplicate_checks]
     codes = F.array_compact(F.array(*field_rule_codes(spec), *dup_codes).cast("array<int>"))
-    return (flagged.withColumn("codes", codes)
-            .drop(*[f"dup_{c.code}" for c in spec.duplicate_checks])
-            .withColumn("invalid", F.size("codes") > 0))
+    return _with_duplicate_codes(rows, spec).withColumn("codes", codes).drop("dup_codes").withColumn("invalid", F.size("codes") > 0)
 
 
 def field_rule_violations(rows: DataFrame, spec: StatementSpec) -> DataFrame:

@@ -61,3 +61,14 @@ def test_whole_number_and_decimal_casts(spark):
     dates = spark.createDataFrame([("2023-02-28",), ("2023-02-30",), ("28/02/2023",), ("072023",)], "v string")
     got = [r[0] for r in dates.select(casts.parse_iso_date(F.col("v")).cast("string")).collect()]
     assert got == ["2023-02-28", None, None, None]
+
+
+def test_rows_with_one_line_number_are_told_apart(spark):
+    from ingestkit.operators.quality import FILE, LINE, _compared, flag_duplicates
+    from ingestkit.spec import STATEMENT_SPEC
+    names = _compared(STATEMENT_SPEC)
+    row = lambda file, line, value: (file, line, *[value] * len(names))
+    rows = spark.createDataFrame([row(1, 1, "7"), row(1, 2, "7"), row(1, 2, "8"), row(1, 3, None), row(1, 4, None), row(2, 5, "7")],
+                                 f"{FILE} long, {LINE} long, " + ", ".join(f"{n} string" for n in names))
+    every = sorted(c.code for c in STATEMENT_SPEC.duplicate_checks)
+    assert sorted(tuple(r) for r in flag_duplicates(rows, STATEMENT_SPEC).collect()) == [(1, n, c) for n in (2, 4) for c in every]
