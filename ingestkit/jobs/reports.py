@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ingestkit.jobs.batch import error_log
-from ingestkit.jobs.tables import table
+from ingestkit.jobs.tables import BATCH_RUN, table
 from ingestkit.operators import reports as r
+from ingestkit.operators.manifest import pending_feed_files
+from ingestkit.plans.feeds import feed_batch
 
 
 def record_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,3 +70,15 @@ def correction_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected files of a batch of all pending files, per reporting code and kind, with their errors by frequency."""
     return r.rejected_file_summary(error_log(spark, tables_dir), table(spark, tables_dir, "stmt_files"))
+
+
+def ledger_validity_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The period in which each record version of the ledger was in force."""
+    return r.ledger_validity_periods(table(spark, tables_dir, "stmt_ledger"), table(spark, tables_dir, "stmt_files"))
+
+
+def taxpayer_turnover_and_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each known taxpayer's turnover, from the tax returns in pending feed files, beside their reported interest."""
+    pending = pending_feed_files(table(spark, tables_dir, "feed_requests"), table(spark, tables_dir, "feed_files"), "FILDTLR1")
+    returns = feed_batch("FILDTLR1", pending, table(spark, tables_dir, "gst_r1_raw"), BATCH_RUN).loaded_rows
+    return r.taxpayer_turnover_and_interest(returns, taxpayer_interest_statement(spark, tables_dir), table(spark, tables_dir, "pan_master"))

@@ -178,3 +178,34 @@ def rejected_file_summary(errors: DataFrame, manifest: DataFrame) -> DataFrame:
     by_rows = Window.partitionBy(*group).orderBy(F.desc("rec_count"), "vldtn_id")
     return codes.join(files, group).select(*group, "vldtn_id", F.row_number().over(by_rows).alias("rank_pos"),
                                            "rejected_files", "files", "rec_count")
+
+
+def ledger_validity_periods(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
+    """When each record version of the accepted files was in force: from its load until the next version's.
+
+    Copies of a version within one file are one version, loaded when the first copy was. A deletion
+    ends its record, so neither it nor what was loaded after it has a period.
+    """
+    kinds = F.array(F.lit("NB"), F.lit("CB"), F.lit("DB"))
+    files = file_roots(manifest.where(F.col("prcsng_status") == "A")).withColumn("kind", F.array_position(kinds, F.col("stmnt_type"))).where("kind > 0")
+    record = ["root_stmnt_id", "rsn"]
+    versions = (ledger.select("meta_info_seq_id", "rsn", "create_date").join(files, "meta_info_seq_id")
+                .groupBy(*record, "meta_info_seq_id", "kind").agg(F.min("create_date").alias("valid_from")))
+    in_order = Window.partitionBy(*record).orderBy("valid_from", "kind", "meta_info_seq_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (versions.withColumns({"valid_to": F.lead("valid_from").over(in_order), "replaced_by": F.lead("meta_info_seq_id").over(in_order),
+                                  "latest_kind": F.max("kind").over(so_far)})
+            .where("latest_kind < 3").select(*record, "meta_info_seq_id", "valid_from", "valid_to", "replaced_by"))
+
+
+def taxpayer_turnover_and_interest(returns: DataFrame, interest: DataFrame, master: DataFrame) -> DataFrame:
+    """Filed turnover beside reported interest for every known taxpayer who has either.
+
+    ``returns`` are loaded tax returns; one that several files repeat counts once. The taxpayer is
+    part of the business id. ``interest`` has a row per taxpayer and year, as ``taxpayer_interest_statement`` gives it.
+    """
+    filed = (returns.where(F.length("gstin") == 15).select("gstin", "arn", "rtn_prd", "tot_tover").distinct()
+             .withColumn("pan", F.substring("gstin", 3, 10)).join(master.select("pan").distinct(), "pan", "left_semi")
+             .groupBy("pan").agg(F.count("*").alias("returns"), F.coalesce(F.sum("tot_tover"), F.lit(0)).cast("decimal(28,2)").alias("turnover")))
+    earned = interest.groupBy("pan").agg(F.sum("interest_total").alias("interest_total"))
+    return filed.join(earned, "pan", "full_outer").select("pan", "returns", "turnover", "interest_total")
