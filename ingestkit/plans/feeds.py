@@ -23,7 +23,7 @@ from ingestkit.operators import changes as ch
 from ingestkit.operators import conform as cf
 from ingestkit.operators import events as ev
 from ingestkit.operators.manifest import numbered, pending_feed_files
-from ingestkit.session import snapshot
+from ingestkit.session import scratch_path, snapshot
 from ingestkit.sources.files import base_uri, read_named_files
 from ingestkit.spec import (FEED_LOADED, FEED_MALFORMED, FEED_MISSING, FEED_READER_OPTIONS, FEED_WRITE_FAILED, FEEDS,
                             RunContext)
@@ -86,6 +86,28 @@ def _outcome(return_type: str, matched: DataFrame, status: DataFrame, ctx: RunCo
 
 #: Gives the rows of a feed type's files: (return_type, files) -> rows.
 FeedReader = Callable[[str, DataFrame], DataFrame]
+
+
+@dataclass
+class TableReader:
+    """Reads the rows of feed files from one table of scanned rows per feed type."""
+
+    raw_by_type: Mapping[str, DataFrame]
+
+    def __call__(self, return_type: str, files: DataFrame) -> DataFrame:
+        return self.raw_by_type[return_type]
+
+    def by_batch(self, plan: DataFrame, return_types: Sequence[str]) -> Callable[[int], FeedReader]:
+        """A reader for each batch of ``plan``. The tables are read once; the planned files' rows are stored by batch."""
+        path, stored = scratch_path(plan.sparkSession, "pending-feed-rows"), {}
+        for t in return_types:
+            of_file = plan.where(F.col("return_type") == t).select(F.col("file_path").alias("_path"), F.col("batch_no").alias("_batch")).distinct()
+            rows = self.raw_by_type[t].withColumn("_path", feed_file_path(F.col("source_file"))).join(of_file, "_path").drop("_path")
+            rows.write.partitionBy("_batch").parquet(f"{path}/{t}")
+            stored[t] = plan.sparkSession.read.schema(rows.schema).parquet(f"{path}/{t}")
+        return lambda batch: lambda return_type, files: stored[return_type].where(F.col("_batch") == batch).drop("_batch")
+
+
 UPDATE_SCHEMA = "gstn_l2_seq_id bigint, process_status int, td_counts bigint, updated_date timestamp_ntz, run string, batch int"
 
 
@@ -160,10 +182,13 @@ def load_feeds(requests: DataFrame, files: DataFrame, read: FeedReader, ctx: Run
     steps, done = {}, tables.finished(run)
     for r in plan.select("batch_no", "return_type").distinct().orderBy("batch_no", "return_type").collect():
         steps.setdefault(r.batch_no, []).append(r.return_type)
+    left = plan.where(~F.col("batch_no").isin(done)) if done else plan
+    types_left = sorted({t for batch, types in steps.items() if batch not in done for t in types})
+    reader = read.by_batch(left, types_left) if isinstance(read, TableReader) else lambda batch: read
     for batch, types in steps.items():
         if batch not in done:
             _load_batch(run, batch, {t: plan.where((F.col("batch_no") == batch) & (F.col("return_type") == t)).drop("batch_no") for t in types},
-                        read, ctx, tables)
+                        reader(batch), ctx, tables)
     return run
 
 
@@ -190,7 +215,7 @@ def _load_batch(run: str, batch: int, files: Mapping[str, DataFrame], read: Feed
 
 def table_reader(raw_by_type: Mapping[str, DataFrame]) -> FeedReader:
     """Reads the rows of feed files from one table of scanned rows per feed type."""
-    return lambda return_type, files: raw_by_type[return_type]
+    return TableReader(raw_by_type)
 
 
 def inbox_reader(spark: SparkSession, inbox: str) -> FeedReader:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from ingestkit.plans.feeds import table_reader
 from ingestkit.plans.statements import plan_batches
 
 
@@ -13,3 +14,11 @@ def test_batches_without_common_families_form_a_group(spark):
     assert groups == [(range(4, 7), "NB"), (range(7, 8), "CB"), (range(8, 9), "CB")]
     assert {r.meta_info_seq_id: (r.batch, r.group) for r in plan.collect()} == {
         1: (4, 4), 2: (4, 4), 3: (5, 4), 4: (5, 4), 5: (6, 4), 11: (7, 7), 13: (7, 7), 12: (8, 8)}
+
+
+def test_a_feed_batch_reads_no_rows_of_other_files(spark):
+    raw = spark.createDataFrame([("file:/in/a b", "1"), ("file:/in/a%20b", "1"), ("file:/in/c", "2"), ("file:/in/d", "3")], "source_file string, gstin string")
+    plan = spark.createDataFrame([(1, "X", "/in/a b", 1), (2, "X", "/in/c", 2)], "gstn_l2_seq_id long, return_type string, file_path string, batch_no int")
+    reader = table_reader({"X": raw}).by_batch(plan, ["X"])
+    assert [sorted(map(tuple, reader(n)("X", plan).collect())) for n in (1, 2, 3)] == [
+        [("file:/in/a b", "1"), ("file:/in/a%20b", "1")], [("file:/in/c", "2")], []]
