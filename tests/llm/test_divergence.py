@@ -8,13 +8,15 @@ from samples import lowered
 from ingestkit.llm import divergence
 
 
-def expected(rows, least, top):
-    """All prices by counting every term of every group."""
+def expected(rows, least, top, ids=None):
+    """All prices by counting every term of every group; rows with the same id are one document."""
     rows = [tuple(x or "" for x in row) for row in rows]
+    ids = ids or range(len(rows))
     out = set()
     for lang in {r[0] for r in rows}:
         terms = [(s, re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lowered(t))) for x, s, t in rows if x == lang]
-        docs = Counter(w for _, own in terms for w in set(own))
+        own_ids = [i for i, r in zip(ids, rows) if r[0] == lang]
+        docs = Counter(w for w, _ in {(w, i) for i, (_, own) in zip(own_ids, terms) for w in own})
         kept = sorted(w for w, n in docs.items() if n >= least)
         counts = {s: Counter() for s, _ in terms}
         for s, own in terms:
@@ -44,6 +46,18 @@ def test_prices_equal_those_of_counting_everything(spark, monkeypatch):
     assert divergence.audit_sources(docs.limit(0)).collect() == []
 
 
+def test_a_repeated_document_counts_once_towards_the_least_number(spark):
+    rnd = random.Random(4)
+    texts = [" ".join(rnd.choices("abcdefghijklmnopqrst", range(1, 21), k=6)) for _ in range(30)]
+    rows = [(i, "xy"[i % 2], f"s{i % 3}", text) for i, text in enumerate(texts)]
+    rows += rows[:12] + rows[:5] + [(3, "y", "s1", "a b"), (3, "x", "s2", "a b")]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, source string, text string").repartition(4)
+    plain, ids = [r[1:] for r in rows], [r[0] for r in rows]
+    assert expected(plain, 5, 4, ids) != expected(plain, 5, 4)
+    got = [tuple(r) for r in divergence.audit_sources(docs, 5, 4, "doc_id").collect()]
+    assert len(got) == len(set(got)) and set(got) == expected(plain, 5, 4, ids)
+
+
 def test_equal_subtrees_are_one_node():
     counts = np.zeros((3, 64), np.int64)
     counts[1, 5] = counts[2, 5] = 7
