@@ -59,9 +59,7 @@ def load_feed_inbox(spark: SparkSession, tables_dir: str, inbox: str, batch_size
     """Loads all pending feed files from the folder ``inbox``, one run per request date and one for files without; the loaded rows."""
     requests, files = table(spark, tables_dir, "feed_requests"), table(spark, tables_dir, "feed_files")
     tables, read = pf.FeedTables(spark, scratch_path(spark, "feed-inbox")), pf.inbox_reader(spark, inbox)
-    dates = pending_feed_files(requests, files, tuple(RAW_TABLES)).join(requests.select("gstn_l1_seq_id", "req_date"), "gstn_l1_seq_id")
-    for day in [r.req_date for r in dates.select("req_date").where("req_date IS NOT NULL").distinct().orderBy("req_date").collect()] + [None]:
-        pf.load_feeds(requests, files, read, BATCH_RUN, tables, tuple(RAW_TABLES), day, batch_size)
+    pf.load_feeds_by_date(requests, files, read, BATCH_RUN, tables, tuple(RAW_TABLES), batch_size)
     columns = {"gstin": "string", "trade_nam": "string", "reg_start_dt": "date", "mbr_pan_num": "string", "filing_dt": "date", "tot_tover": "decimal(18,2)"}
     rows = []
     for return_type in RAW_TABLES:

@@ -15,7 +15,7 @@ from datetime import date
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestkit.functions.paths import feed_file_path, relative_name
@@ -32,6 +32,8 @@ EVENT_TYPES = {"gstn_l2_seq_id": "bigint", "file_path": "string", "file_type": "
                "nfs_counts": "int", "td_counts": "bigint", "status_desc": "string", "created_date": "timestamp_ntz",
                "updated_date": "timestamp_ntz", "spark_job_id": "string"}
 FILES_PER_BATCH = 20_000
+#: Most files of several batches that are loaded together.
+FILES_TOGETHER = 60_000
 
 
 def match_feed_rows(pending: DataFrame, raw: DataFrame, scheme: str = "file:") -> DataFrame:
@@ -124,6 +126,11 @@ class FeedTables:
     def write(self, name: str, run: str, batch: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/{name}/run={run}/batch={batch}")
 
+    def write_batches(self, name: str, places: DataFrame, df: DataFrame) -> None:
+        """Writes rows of several batches at once, each to the ``run`` and ``batch`` that ``places`` gives its file."""
+        (df.join(places, "gstn_l2_seq_id").hint("rebalance", "run", "batch")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run", "batch").parquet(f"{self.path}/{name}"))
+
     def _stored(self, name: str, schema: str) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
@@ -151,18 +158,18 @@ class FeedTables:
     def events(self) -> DataFrame:
         return self._written("feed_events", EVENT_TYPES, self.updates(), ["run", "batch"])
 
-    def files(self, base: DataFrame, leave_out: str | None = None) -> DataFrame:
-        """The feed manifest ``base`` with the latest outcome of every file, but for those of the run ``leave_out``."""
-        updates = self.updates() if leave_out is None else self.updates().where(F.col("run") != leave_out)
+    def files(self, base: DataFrame, leave_out: Column | None = None) -> DataFrame:
+        """The feed manifest ``base`` with the latest outcome of every file, but for those for which ``leave_out`` holds."""
+        updates = self.updates() if leave_out is None else self.updates().where(~leave_out)
         latest = updates.groupBy("gstn_l2_seq_id").agg(
             F.max_by(F.struct("process_status", "td_counts", "updated_date"), F.struct("updated_date", "process_status")).alias("u"))
         return ch.apply_feed_status(base, latest.select("gstn_l2_seq_id", "u.*"))
 
 
-def plan_feed_batches(pending: DataFrame, batch_size: int) -> DataFrame:
-    """The pending files with their batch: ``batch_size`` files per feed type, least recently updated first."""
+def plan_feed_batches(pending: DataFrame, batch_size: int, groups: Sequence[str] = ("return_type",)) -> DataFrame:
+    """The pending files with their batch: ``batch_size`` files per feed type (or other ``groups``), least recently updated first."""
     order = [F.col("updated_date").asc_nulls_last(), F.col("gstn_l2_seq_id").asc()]
-    return (numbered(pending, ["return_type"], "rank", order)
+    return (numbered(pending, groups, "rank", order)
             .withColumn("batch_no", F.ceil(F.col("rank") / F.lit(batch_size)).cast("int")).drop("rank"))
 
 
@@ -177,7 +184,7 @@ def load_feeds(requests: DataFrame, files: DataFrame, read: FeedReader, ctx: Run
     """
     run = f"{ctx.job_id}-{on_date or 'any'}"
     # Other runs' outcomes count, this run's don't: so its batches are the same ones after a stop.
-    pending = pending_feed_files(requests, tables.files(files, leave_out=run), return_types, on_date)
+    pending = pending_feed_files(requests, tables.files(files, leave_out=F.col("run") == run), return_types, on_date)
     plan = snapshot(plan_feed_batches(pending, batch_size))
     steps, done = {}, tables.finished(run)
     for r in plan.select("batch_no", "return_type").distinct().orderBy("batch_no", "return_type").collect():
@@ -187,24 +194,59 @@ def load_feeds(requests: DataFrame, files: DataFrame, read: FeedReader, ctx: Run
     reader = read.by_batch(left, types_left) if isinstance(read, TableReader) else lambda batch: read
     for batch, types in steps.items():
         if batch not in done:
-            _load_batch(run, batch, {t: plan.where((F.col("batch_no") == batch) & (F.col("return_type") == t)).drop("batch_no") for t in types},
-                        reader(batch), ctx, tables)
+            _load_batch({t: plan.where((F.col("batch_no") == batch) & (F.col("return_type") == t)).drop("batch_no") for t in types},
+                        reader(batch), ctx, lambda name, df, batch=batch: tables.write(name, run, batch, df))
     return run
 
 
-def _load_batch(run: str, batch: int, files: Mapping[str, DataFrame], read: FeedReader, ctx: RunContext, tables: FeedTables) -> None:
+def load_feeds_by_date(requests: DataFrame, files: DataFrame, read: FeedReader, ctx: RunContext, tables: FeedTables,
+                       return_types: Sequence[str] = tuple(FEEDS), batch_size: int = FILES_PER_BATCH) -> None:
+    """Loads all pending feed files: one run for each request date, earliest first, then one for files without.
+
+    Every run has the batches, events and outcomes that ``load_feeds`` gives it for its date. No file belongs
+    to two of them, so consecutive batches share their steps up to ``FILES_TOGETHER`` files, whatever
+    their dates. Started again with the same context, it goes on with the unfinished batches.
+    """
+    name = lambda day: F.concat(F.lit(f"{ctx.job_id}-"), F.coalesce(F.col(day).cast("string"), F.lit("undated")))
+    dates = requests.groupBy("gstn_l1_seq_id").agg(F.min("req_date").alias("req_date"))
+    own = F.col("run").startswith(f"{ctx.job_id}-") & (F.col("run") != f"{ctx.job_id}-any")
+    pending = pending_feed_files(requests, tables.files(files, leave_out=own), return_types).join(dates, "gstn_l1_seq_id")
+    plan = snapshot(plan_feed_batches(pending.withColumn("run", name("req_date")).drop("req_date"), batch_size, ("run", "return_type")))
+    done = {(r.run, r.batch) for r in tables.updates().where(own).select("run", "batch").distinct().collect()}
+    steps, together, size = [], 0, 0
+    # Dates sort as text, before "undated".
+    for r in plan.groupBy("run", "batch_no").count().orderBy("run", "batch_no").collect():
+        if (r.run, r.batch_no) not in done:
+            if size and size + r["count"] > FILES_TOGETHER:
+                together, size = together + 1, 0
+            size += r["count"]
+            steps.append((r.run, r.batch_no, together))
+    if not steps:
+        return
+    planned = snapshot(plan.join(F.broadcast(plan.sparkSession.createDataFrame(steps, "run string, batch_no int, together int")), ["run", "batch_no"]))
+    types: dict[int, list[str]] = {}
+    for r in planned.select("together", "return_type").distinct().orderBy("together", "return_type").collect():
+        types.setdefault(r.together, []).append(r.return_type)
+    for n, found in types.items():
+        group = planned.where(F.col("together") == n)
+        places = group.groupBy("gstn_l2_seq_id").agg(F.min(F.struct("run", F.col("batch_no").alias("batch"))).alias("at")).select("gstn_l2_seq_id", "at.*")
+        _load_batch({t: group.where(F.col("return_type") == t).drop("run", "batch_no", "together") for t in found}, read, ctx,
+                    lambda name, df, places=F.broadcast(places): tables.write_batches(name, places, df))
+
+
+def _load_batch(files: Mapping[str, DataFrame], read: FeedReader, ctx: RunContext, write: Callable[[str, DataFrame], None]) -> None:
     matched = {t: match_feed_rows(own, read(t, own)) for t, own in files.items()}
     status = snapshot(reduce(DataFrame.unionByName, (feed_file_status(own, matched[t]) for t, own in files.items())))
     outcomes = [_outcome(t, matched[t], status.where(F.col("return_type") == t), ctx) for t in files]
 
     def finish(events: DataFrame) -> None:
-        tables.write("feed_events", run, batch, events)
-        tables.write("feed_updates", run, batch, ev.worst_status(events, ctx.job_id).withColumn("updated_date", ctx.now_col()))
+        write("feed_events", events)
+        write("feed_updates", ev.worst_status(events, ctx.job_id).withColumn("updated_date", ctx.now_col()))
 
     events = reduce(DataFrame.unionByName, (b.events for b in outcomes))
     try:
         for b in outcomes:
-            tables.write(b.return_type, run, batch, b.loaded_rows)
+            write(b.return_type, b.loaded_rows)
     except Exception as exc:
         writing = status.where(F.col("process_status") == FEED_LOADED)
         finish(events.where(F.col("process_status") != FEED_LOADED).unionByName(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ingestkit.jobs import feeds as jobs
 from ingestkit.jobs.tables import BATCH_RUN, table
 from ingestkit.operators.manifest import pending_feed_files
-from ingestkit.plans.feeds import FeedTables, load_feeds, table_reader
+from ingestkit.plans.feeds import FeedTables, load_feeds, load_feeds_by_date, table_reader
 
 
 class Stopped(Exception):
@@ -27,6 +27,12 @@ class StoppingTables(FeedTables):
             raise Stopped("no space left")
         super().write(name, run, batch, df)
 
+    def write_batches(self, name, places, df):
+        if name == self.table:
+            super().write_batches(name, places.where("run < '1743465600000-2025'"), df)
+            raise Stopped("no space left")
+        super().write_batches(name, places, df)
+
 
 @pytest.fixture
 def inputs(spark, sf):
@@ -63,6 +69,28 @@ def test_batches_and_stops_do_not_change_the_result(spark, inputs, tmp_path):
         p.gstn_l2_seq_id: status(seen[p.return_type].get(p.file_path)) for p in pending}
 
 
+def test_runs_by_date_share_their_steps(spark, inputs, tmp_path):
+    requests, files, raw = inputs
+    reads, read = [], table_reader(raw)
+    counted = lambda return_type, own: reads.append(return_type) or read(return_type, own)
+    whole, path = FeedTables(spark, f"{tmp_path}/whole"), f"{tmp_path}/dated"
+    load_feeds(requests, files, read, BATCH_RUN, whole, tuple(raw))
+    with pytest.raises(Stopped):
+        load_feeds_by_date(requests, files, counted, BATCH_RUN, StoppingTables(spark, path, "feed_updates"), tuple(raw), 1)
+    assert sorted(reads) == sorted(raw)
+    tables = FeedTables(spark, path)
+    half = tables.updates().count()
+    for _ in range(2):
+        load_feeds_by_date(requests, files, counted, BATCH_RUN, tables, tuple(raw), 1)
+    assert len(reads) <= 2 * len(raw) and 0 < half < tables.updates().count()
+    assert _content(tables, files) == _content(whole, files)
+    dates = {r.gstn_l1_seq_id: r.req_date for r in requests.collect()}
+    day = {r.gstn_l2_seq_id: dates.get(r.gstn_l1_seq_id) for r in files.collect()}
+    placed = tables.updates().collect()
+    assert all(r.run == f"{BATCH_RUN.job_id}-{day[r.gstn_l2_seq_id] or 'undated'}" for r in placed)
+    assert len({(r.run, r.batch) for r in placed}) > len({r.run for r in placed}) > 1
+
+
 def test_a_failed_write_is_recorded_and_loads_nothing(spark, inputs, tmp_path):
     requests, files, raw = inputs
     tables = StoppingTables(spark, str(tmp_path), "GSTNMBR")
