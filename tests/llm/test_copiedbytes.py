@@ -1,11 +1,12 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from samples import corpus, frame
 
 from ingestkit.llm import copiedbytes
-from ingestkit.llm.suffixes import maximal_repeats
+from ingestkit.llm.suffixes import maximal_repeats, suffix_order
 
 
 def brute(texts, length):
@@ -49,3 +50,13 @@ def test_maximal_repeats_match_their_definition():
 
 def test_empty_table(spark):
     assert copiedbytes.without_copied_bytes(frame(spark, corpus(1)).limit(0)).count() == 0
+
+
+def test_suffixes_are_sorted_again_only_while_they_are_tied(monkeypatch):
+    rnd = random.Random(2)
+    symbols = np.array([*rnd.choices(range(1, 250), k=5000), *[7] * 100, 0])
+    want = sorted(range(len(symbols)), key=lambda i: symbols[i:].tolist())
+    sizes, sort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda x, *rest, **named: sizes.append(len(x)) or sort(x, *rest, **named))
+    assert suffix_order(symbols).tolist() == want
+    assert sum(sizes) < 3 * len(symbols)
