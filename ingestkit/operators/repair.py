@@ -35,9 +35,12 @@ def repair_ledger(ledger: DataFrame, manifest: DataFrame, master: DataFrame) ->
     columns = ledger.columns
     status = manifest.select("meta_info_seq_id", F.col("prcsng_status").alias("_status"))
     renewed = flag_in_master(ledger.withColumn("old_flag", F.col("valid_pan_flag")), known_keys(master))
-    same = Window.partitionBy(*(c for c in columns if c not in ("create_date", "update_date")), "_refused")
+    version = [*(c for c in columns if c not in ("create_date", "update_date")), "_refused"]
+    same = Window.partitionBy(*version)
+    # Dealt anew, or copies would be sought where the master join left the rows: all with one placeholder id in one task.
     marked = (renewed.join(status, "meta_info_seq_id", "left")
               .withColumn("_refused", F.coalesce(F.col("_status") != STATUS_ACCEPTED, F.lit(False)))
+              .repartition(*version)
               .withColumn("_copy", F.row_number().over(same.orderBy("create_date", "update_date", "old_flag"))))
     reason = F.when(F.col("_refused"), NOT_ACCEPTED).when(F.col("_copy") > 1, COPY)
     marked = snapshot(marked.select(*columns, "old_flag", "_status", reason.alias("reason")))

@@ -30,3 +30,20 @@ def test_rows_are_removed_with_a_reason_and_totals_follow(spark):
     again = repair_ledger(done.ledger, after, master)
     assert _rows(again.ledger, *ledger.columns) == _rows(done.ledger, *ledger.columns)
     assert not again.removed.count() and not again.reflagged.count() and _rows(with_new_totals(after, again.totals), *after.columns) == _rows(after, *after.columns)
+
+
+def test_rows_of_one_placeholder_id_are_spread_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        ledger = spark.createDataFrame([(i, i, "NONE", 1, "N", "A", 1, 1) for i in range(200)], "meta_info_seq_id long, rsn long, pan string, "
+                                       "intrst_amount long, valid_pan_flag string, status_flag string, create_date long, update_date long")
+        manifest = spark.createDataFrame([(i, "A") for i in range(200)], "meta_info_seq_id long, prcsng_status string")
+        done = repair_ledger(ledger, F.broadcast(manifest), spark.createDataFrame([("A",), ("B",)], "pan string"))
+        held = done.ledger.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert sum(r["count"] for r in held) == 200 and len(held) > 1
