@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from ingestkit.plans.feeds import table_reader
+from ingestkit.operators.conform import known_keys
 from ingestkit.plans.statements import plan_batches
 
 
@@ -22,3 +23,10 @@ def test_a_feed_batch_reads_no_rows_of_other_files(spark):
     reader = table_reader({"X": raw}).by_batch(plan, ["X"])
     assert [sorted(map(tuple, reader(n)("X", plan).collect())) for n in (1, 2, 3)] == [
         [("file:/in/a b", "1"), ("file:/in/a%20b", "1")], [("file:/in/c", "2")], []]
+
+
+def test_small_stored_lists_have_few_partitions(spark):
+    pending = spark.range(50).selectExpr("id AS meta_info_seq_id", "id AS stmnt_id", "CAST(NULL AS bigint) AS orgnl_stmnt_id", "'NB' AS stmnt_type",
+                                         "CAST(NULL AS timestamp_ntz) AS update_date")
+    assert plan_batches(pending, ["NB"], 10)[0].rdd.getNumPartitions() < 8
+    assert known_keys(spark.range(50).selectExpr("CAST(id AS string) AS pan")).rdd.getNumPartitions() < 8
